@@ -15,6 +15,7 @@ the partitions a job owns:
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import re
 
@@ -35,6 +36,26 @@ GOLD_PARTITIONS = {
 }
 
 
+# Smallest partition adaptive execution may coalesce to while writing partitioned tables.  Many small
+# partition folders (hours with little data) then spread over all cores instead of being written one
+# after another by a single task; large tables are unaffected, as their partitions are far bigger.
+WRITE_MIN_PARTITION_SIZE = "64k"
+
+
+@contextlib.contextmanager
+def _spread_small_writes(spark: SparkSession):
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, WRITE_MIN_PARTITION_SIZE)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + list(parts))
 
@@ -111,7 +132,8 @@ def overwrite_day(df: DataFrame, root: str, date, hourly: bool = True) -> None:
     """Replace every partition of day ``date``; hours that got no rows disappear."""
     body = df.drop("event_date")
     if hourly:
-        overwrite_folder(body.hint("rebalance", "event_hour"), partition_path(root, date), ("event_hour",))
+        with _spread_small_writes(df.sparkSession):
+            overwrite_folder(body.hint("rebalance", "event_hour"), partition_path(root, date), ("event_hour",))
     else:
         overwrite_folder(body, partition_path(root, date))
 
@@ -137,17 +159,25 @@ def overwrite_range(df: DataFrame, root: str, partition_by: tuple[str, ...], sco
     duration, so the partition list and the write share one computation.
     """
     spark = df.sparkSession
+    if not _path_exists(spark, root):
+        # A new table: nothing to replace, so write it directly without dynamic-overwrite staging.
+        with _spread_small_writes(spark):
+            (df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+             .parquet(root))
+        return
     before = _existing_partitions(spark, root, scope)
     if not before:
-        (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(root))
+        with _spread_small_writes(spark):
+            (df.hint("rebalance", *partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
         return
     data = df.persist()
     try:
         keys = data.select(*[F.col(c).cast("string") for c in partition_by]).distinct().collect()
         fresh = {tuple(str(v) for v in row) for row in keys}
-        (data.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(root))
+        with _spread_small_writes(spark):
+            (data.hint("rebalance", *partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
         empty_schema = data.drop(*partition_by).schema
         for part in sorted(before - fresh):
             path = _join(root, *[f"{c}={v}" for c, v in zip(partition_by, part)])
