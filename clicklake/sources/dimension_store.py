@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.operators.dimensions import insert_if_absent
-from clicklake.sources.lake import read_partitioned
+from clicklake.sources.lake import path_exists
 
 BATCH_ROWS = 1000
 
@@ -21,7 +21,7 @@ def seed_table(spark: SparkSession, current: DataFrame, incoming: DataFrame, tab
                order: str = "seed_seq") -> DataFrame:
     """Insert the absent keys of ``incoming`` into the table at ``table_root`` and return the whole table."""
     schema = current.schema
-    if read_partitioned(spark, table_root) is None:
+    if not path_exists(spark, table_root):
         current.write.mode("errorifexists").option("maxRecordsPerFile", BATCH_ROWS).parquet(table_root)
     existing = spark.read.schema(schema).parquet(table_root)
     new_rows = insert_if_absent(existing, incoming, key, order)

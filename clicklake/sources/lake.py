@@ -68,7 +68,7 @@ def partition_path(root: str, date, hour: int | None = None) -> str:
     return _join(root, *parts)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -77,7 +77,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_partitioned(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
     """A partitioned table root, or None when nothing has been written there yet."""
-    if not _path_exists(spark, root):
+    if not path_exists(spark, root):
         return None
     reader = spark.read.option("basePath", root)
     if schema is not None:
@@ -138,8 +138,9 @@ def overwrite_day(df: DataFrame, root: str, date, hourly: bool = True) -> None:
         overwrite_folder(body, partition_path(root, date))
 
 
-def _existing_partitions(spark: SparkSession, root: str, scope: Column) -> set[tuple[str, ...]]:
-    table = read_partitioned(spark, root)
+def _existing_partitions(spark: SparkSession, root: str, scope: Column,
+                         schema: StructType) -> set[tuple[str, ...]]:
+    table = read_partitioned(spark, root, schema)
     if table is None:
         return set()
     found = set()
@@ -159,13 +160,13 @@ def overwrite_range(df: DataFrame, root: str, partition_by: tuple[str, ...], sco
     duration, so the partition list and the write share one computation.
     """
     spark = df.sparkSession
-    if not _path_exists(spark, root):
+    if not path_exists(spark, root):
         # A new table: nothing to replace, so write it directly without dynamic-overwrite staging.
         with _spread_small_writes(spark):
             (df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
              .parquet(root))
         return
-    before = _existing_partitions(spark, root, scope)
+    before = _existing_partitions(spark, root, scope, df.schema)
     if not before:
         with _spread_small_writes(spark):
             (df.hint("rebalance", *partition_by).write.mode("overwrite")
