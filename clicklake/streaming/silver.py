@@ -21,18 +21,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from clicklake.functions.eventtime import parse_event_time
 from clicklake.operators.cleaning import valid_events, with_event_partitions
 from clicklake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 HORIZON_HOURS = 24
-_PACKED = StructType([StructField("payload", StringType()), StructField("ingest_us", LongType())])
+_PACKED = StructType([StructField("event_id", StringType()), StructField("ingest_time", TimestampType()),
+                      StructField("payload", StringType()), StructField("ingest_us", LongType())])
 _STATE = StructType([StructField("kept_us", LongType())])
 
 
@@ -41,21 +43,28 @@ def _keep_first_copies(horizon_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("ingest_us", kind="stable")
-        kept_us = state.get[0] if state.exists else None
-        keep_mask = []
-        for t in rows["ingest_us"].tolist():
-            if kept_us is None or t > kept_us + horizon_us:
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        times = rows["ingest_us"].to_numpy()
+        kept_us = int(state.get[0]) if state.exists else None
+        if len(times) == 1:
+            t = int(times[0])
+            chosen = [0] if kept_us is None or t > kept_us + horizon_us else []
+            if chosen:
                 kept_us = t
-                keep_mask.append(True)
-            else:
-                keep_mask.append(False)
-        state.update((int(kept_us),))
-        deadline_ms = (int(kept_us) + horizon_us) // 1000
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-        out = rows.loc[keep_mask, ["payload", "ingest_us"]]
-        if len(out):
-            yield out
+        else:
+            chosen = []
+            for i in np.argsort(times, kind="stable").tolist():
+                t = int(times[i])
+                if kept_us is None or t > kept_us + horizon_us:
+                    kept_us = t
+                    chosen.append(i)
+        state.update((kept_us,))
+        state.setTimeoutTimestamp(max((kept_us + horizon_us) // 1000, state.getCurrentWatermarkMs() + 1))
+        if len(chosen) == len(rows):
+            yield rows
+        elif chosen:
+            yield rows.iloc[chosen]
     return keep
 
 
@@ -77,6 +86,7 @@ def first_deliveries(bronze: DataFrame, horizon_hours: int = HORIZON_HOURS, wate
     )
     fields = F.from_json("payload", EVENT_SCHEMA)
     rows = kept.select(fields.alias("e"), F.timestamp_micros("ingest_us").alias("ingest_time"))
+    # ingest_time is rebuilt from exact microseconds rather than taken from the pandas round trip.
     rows = rows.select(*[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS], "ingest_time")
     return with_event_partitions(rows.withColumn("event_time_ts", parse_event_time("event_time")))
 
