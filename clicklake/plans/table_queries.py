@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clicklake.operators import cleaning, dimensions, facts, reports, views
 from clicklake.plans import jobs
 from clicklake.schemas import BRONZE_COLUMNS, EVENT_COLUMNS
-from clicklake.session import configure, fresh_folder
+from clicklake.session import checkpoint_root, configure, fresh_folder
 from clicklake.sources import json_codec, lake, tables
 
 
@@ -57,6 +57,13 @@ def _sessions(spark, root):
     return facts.sessions(facts.session_events(_silver(spark, root), tables.app_users(spark, root)))
 
 
+def _as_of(spark, root, as_of):
+    """``as_of`` as given, or the latest UTC event date in silver (a one-column scalar subquery)."""
+    if as_of is not None:
+        return as_of
+    return _silver(spark, root).select(F.max(F.to_date("event_time_ts"))).scalar()
+
+
 def _latest(df: DataFrame, column: str):
     """The latest value of ``column`` as a Python value (one small aggregate)."""
     return df.agg(F.max(column)).first()[0]
@@ -184,8 +191,13 @@ def facts_user_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per day, purchase revenue from event, purchase and session facts, and whether they agree."""
-    events_facts = facts_events(spark, root)
+    """Per day, purchase revenue from event, purchase and session facts, and whether they agree.
+
+    The event facts are checkpointed to the shared checkpoint folder once, so the
+    three fact tables derive from one deduplication and enrichment instead of three.
+    """
+    checkpoint_root(spark)
+    events_facts = facts_events(spark, root).checkpoint()
     return reports.daily_revenue_reconciliation(events_facts, facts.facts_purchases(events_facts),
                                                 facts.sessions(events_facts))
 
@@ -211,17 +223,20 @@ def channel_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_category_brand(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Revenue per product category and brand over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     return reports.revenue_by_category_brand(_purchases(spark, root), as_of, days)
 
 
 def daily_revenue(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
     """Daily revenue trend over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     purchases = facts.measured_events(_silver(spark, root)).where(F.col("event_type") == "purchase")
     return reports.daily_revenue(purchases.withColumnRenamed("amount", "purchase_amount"), as_of, days)
 
 
 def top_products(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 10) -> DataFrame:
     """The products with most purchase revenue over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     purchases = facts.measured_events(_silver(spark, root)).where(F.col("event_type") == "purchase")
     return reports.top_products(purchases.withColumnRenamed("amount", "purchase_amount"),
                                 tables.app_products(spark, root), as_of, days, k)
@@ -229,11 +244,13 @@ def top_products(spark: SparkSession, root: str, as_of=None, days: int = 30, k:
 
 def channel_funnel(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """View, cart and purchase funnel of distinct users per signup channel."""
+    as_of = _as_of(spark, root, as_of)
     return reports.channel_funnel(_user_events(spark, root), tables.app_users(spark, root), as_of, days)
 
 
 def session_conversion(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Daily session conversion over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     return reports.session_conversion(_sessions(spark, root), as_of, days)
 
 
@@ -264,11 +281,13 @@ def category_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_daily(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Daily channel report over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     return reports.channel_daily(_channel_perf(spark, root), as_of, days)
 
 
 def channel_efficiency(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Per signup channel conversion and revenue per buyer over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     return reports.channel_efficiency(_user_events(spark, root), tables.app_users(spark, root), as_of, days)
 
 
@@ -284,11 +303,13 @@ def geo_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def session_quality(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Daily session depth and duration over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     return reports.session_quality(_sessions(spark, root), as_of, days)
 
 
 def cart_abandonment(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Daily cart abandonment over the trailing window."""
+    as_of = _as_of(spark, root, as_of)
     return reports.cart_abandonment(_sessions(spark, root), as_of, days)
 
 
