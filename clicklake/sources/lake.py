@@ -201,13 +201,16 @@ def register_gold_catalog(spark: SparkSession, gold_root: str, schemas: dict[str
         parts = GOLD_PARTITIONS[table]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         location = _join(gold_root, table)
+        if spark.catalog.tableExists(f"{database}.{table}"):
+            current = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name = 'Location'").first()
+            if current is not None and current["data_type"].rstrip("/") not in (location, f"file:{location}"):
+                # Registered over another folder: drop the catalog entry (an external table, so no data is
+                # removed) and register it again here, so no partition of the old folder stays listed.
+                spark.sql(f"DROP TABLE {database}.{table}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING parquet "
             f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{location}'"
         )
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name = 'Location'").first()
-        if current is not None and current["data_type"].rstrip("/") not in (location, f"file:{location}"):
-            spark.sql(f"ALTER TABLE {database}.{table} SET LOCATION '{location}'")
         spark.sql(f"ALTER TABLE {database}.{table} RECOVER PARTITIONS")
         names.append(f"{database}.{table}")
     return names

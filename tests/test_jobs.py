@@ -94,3 +94,12 @@ def test_dimension_seed_is_insert_only_and_idempotent(spark, sf001, scratch):
     assert existing.exceptAll(second.select(*existing.columns)).count() == 0
     assert second.select("user_id").distinct().count() == n
     assert dimension_store.BATCH_ROWS == 1000
+
+
+def test_catalog_reregistration_points_at_the_new_folder_only(spark, sf001, scratch):
+    first = {r.table_name: r.row_count for r in
+             table_queries.gold_catalog_register(spark, sf001, gold_root=f"{scratch}/gold-a").collect()}
+    second = {r.table_name: r.row_count for r in
+              table_queries.gold_catalog_register(spark, sf001, gold_root=f"{scratch}/gold-b").collect()}
+    assert first == second
+    assert spark.read.parquet(f"{scratch}/gold-a/facts_events").count() == first["analytics.facts_events"]
