@@ -26,6 +26,23 @@ def with_parsed_times(df: DataFrame) -> DataFrame:
     return df.withColumns({"event_time_ts": parse_event_time("event_time"), "ingest_time_ts": F.col("ingest_time")})
 
 
+def ingest_stamp(events: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Add ``ingest_time`` from ``clock`` (default: the current timestamp) and the ingest date and hour."""
+    stamp = F.current_timestamp() if clock is None else clock
+    return events.withColumn("ingest_time", stamp).withColumns(
+        {"event_date": F.to_date("ingest_time"), "event_hour": F.hour("ingest_time")})
+
+
+def ensure_timestamps(df: DataFrame) -> DataFrame:
+    """Derive ``event_time_ts`` and ``ingest_time_ts`` only where the frame lacks them."""
+    missing = {}
+    if "event_time_ts" not in df.columns:
+        missing["event_time_ts"] = parse_event_time("event_time")
+    if "ingest_time_ts" not in df.columns:
+        missing["ingest_time_ts"] = F.col("ingest_time")
+    return df.withColumns(missing) if missing else df
+
+
 def failure_reason(event_time_ts: Column | None = None) -> Column:
     """The first failing validation check of a row, or null when it is valid."""
     ts = parse_event_time("event_time") if event_time_ts is None else event_time_ts

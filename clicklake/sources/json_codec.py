@@ -48,3 +48,8 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(
         F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"}).alias("value")
     )
+
+
+def write_messages(events: DataFrame, path: str) -> None:
+    """Write events as JSON lines, one message per line (appending to ``path``)."""
+    encode_events(events).write.mode("append").text(path)

@@ -96,6 +96,16 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
+def append_bronze(events: DataFrame, bronze_root: str) -> None:
+    """Batch-append stamped events to bronze by ingest date and hour.
+
+    Use it only for a bronze root the streaming ingest does not write: the
+    streaming file sink owns its folder through its commit log.
+    """
+    (events.select(*BRONZE_SCHEMA.fieldNames()).write.mode("append")
+     .partitionBy("event_date", "event_hour").parquet(bronze_root))
+
+
 def silver_scan(silver: DataFrame, date, hour: int | None = None) -> DataFrame:
     """Silver rows of event day ``date``, or of one hour of it; ``hour=None`` means the whole day.
 

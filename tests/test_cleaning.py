@@ -97,3 +97,22 @@ def test_processing_latency_truncates_to_seconds_and_may_be_negative(spark):
     ])
     got = {r.event_id: r.processing_latency_seconds for r in cleaning.processing_latency(df).collect()}
     assert got == {"a": 5, "b": -120}
+
+
+def test_ingest_stamp_and_ensure_timestamps(spark, scratch):
+    from clicklake.sources import json_codec, lake
+    from tests.rows import silver, silver_row
+    raw = bronze(spark, [bronze_row(event_id="a")]).drop("ingest_time", "event_date", "event_hour")
+    stamped = cleaning.ingest_stamp(raw, F.lit(ts("2026-09-02T00:30:00")))
+    [r] = stamped.collect()
+    assert (r.event_date, r.event_hour) == (dt.date(2026, 9, 2), 0)
+    now = cleaning.ingest_stamp(raw).first()
+    assert now.ingest_time is not None
+    lake.append_bronze(stamped, f"{scratch}/bronze")
+    assert lake.read_bronze(spark, f"{scratch}/bronze").count() == 1
+    with_ts = cleaning.ensure_timestamps(stamped)
+    assert {"event_time_ts", "ingest_time_ts"} <= set(with_ts.columns)
+    s = silver(spark, [silver_row(event_id="b")])
+    assert cleaning.ensure_timestamps(s.withColumn("ingest_time_ts", F.lit(None))).columns.count("event_time_ts") == 1
+    json_codec.write_messages(s, f"{scratch}/messages")
+    assert spark.read.text(f"{scratch}/messages").count() == 1
