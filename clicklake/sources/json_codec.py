@@ -23,24 +23,32 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def decode_columns(body: Column | str = "body") -> list[Column]:
-    """The 22 event fields and ``corrupt_record`` decoded from a JSON text column."""
-    text = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    is_object = F.json_object_keys(text).isNotNull()
+def decode(messages: DataFrame, body: str = "body", keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
+    """The ``keep`` columns, the 22 event fields and ``corrupt_record`` decoded from JSON column ``body``.
+
+    Each body is parsed once into a struct in one projection and the fields are
+    read from it in the next, so the parse is not repeated per field.
+    """
+    text = F.col(body)
+    parsed = messages.select(
+        *[F.col(k) for k in keep],
+        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event"),
+        F.json_object_keys(text).isNotNull().alias("_is_object"),
+        text.alias("_body"),
+    )
     cols = []
     for name, dtype in EVENT_FIELDS:
-        value = parsed[name]
+        value = F.col(f"_event.{name}")
         if isinstance(dtype, DoubleType):
             value = _finite(value)
-        cols.append(F.when(is_object, value).alias(name))
-    cols.append(F.when(~is_object | text.isNull(), text).alias("corrupt_record"))
-    return cols
+        cols.append(F.when(F.col("_is_object"), value).alias(name))
+    corrupt = F.when(~F.col("_is_object") | F.col("_body").isNull(), F.col("_body")).alias("corrupt_record")
+    return parsed.select(*[F.col(k) for k in keep], *cols, corrupt)
 
 
 def decode_messages(messages: DataFrame, body: str = "body", keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """Decode each message body into one typed event row, carrying the ``keep`` columns."""
-    return messages.select(*[F.col(k) for k in keep], *decode_columns(body))
+    return decode(messages, body, keep)
 
 
 def encode_events(events: DataFrame) -> DataFrame:

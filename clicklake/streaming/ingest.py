@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicklake.schemas import MESSAGE_SCHEMA
 from clicklake.session import configure
-from clicklake.sources.json_codec import decode_columns
+from clicklake.sources.json_codec import decode
 
 
 def message_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -31,9 +31,10 @@ def message_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 def bronze_rows(messages: DataFrame) -> DataFrame:
     """Decoded, stamped bronze rows: ``msg_seq``, the 22 fields, ``corrupt_record`` and ingest date and hour."""
+    decoded = decode(messages, "body", keep=("msg_seq", "delivered_at"))
     ingest = F.col("delivered_at")
-    return messages.select(
-        "msg_seq", *decode_columns("body"),
+    return decoded.select(
+        "msg_seq", *[c for c in decoded.columns if c not in ("msg_seq", "delivered_at")],
         ingest.alias("ingest_time"), F.to_date(ingest).alias("event_date"), F.hour(ingest).alias("event_hour"),
     )
 
