@@ -80,6 +80,13 @@ def quarantine(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("reason", failure_reason()).where(F.col("reason").isNotNull())
 
 
+def quarantine_reasons_daily(bronze: DataFrame) -> DataFrame:
+    """Per ingest date and failure reason: quarantined rows and distinct non-null event ids among them."""
+    bad = quarantine(bronze)
+    return bad.groupBy("event_date", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("event_id").alias("distinct_event_ids"))
+
+
 def earliest_delivery(df: DataFrame, key: str = "event_id", order: str = "ingest_time") -> DataFrame:
     """One row per ``key``: the one with the smallest ``order`` value.
 

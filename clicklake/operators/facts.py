@@ -158,3 +158,24 @@ def session_events(silver: DataFrame, users: DataFrame) -> DataFrame:
         "session_id", "user_id", "user_signup_channel", "user_country", "device_type", "product_id",
         money("amount", MONEY).alias("amount"),
     )
+
+
+def session_grain_audit(events_facts: DataFrame) -> DataFrame:
+    """Per event date: sessions at the declared grain, rows at the hourly grain, and how many sessions
+    span more than one hour or more than one device (null values count as values).
+
+    Each declared session is reduced to its distinct (hour, device) pairs first, then counted per day.
+    """
+    per_session = events_facts.groupBy(*SESSION_KEYS).agg(
+        F.count_distinct(F.struct("event_hour", "device_type")).alias("hourly_rows"),
+        F.count_distinct(F.struct("event_hour")).alias("hours"),
+        F.count_distinct(F.struct("device_type")).alias("devices"),
+    )
+    per_day = per_session.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("hourly_rows").alias("hourly_rows"),
+        F.count_if(F.col("hours") > 1).alias("multi_hour_sessions"),
+        F.count_if(F.col("devices") > 1).alias("multi_device_sessions"),
+    )
+    return per_day.select("event_date", *[F.col(c).cast("bigint") for c in
+                                          ("sessions", "hourly_rows", "multi_hour_sessions", "multi_device_sessions")])

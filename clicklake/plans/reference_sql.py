@@ -200,6 +200,17 @@ SELECT {_BRONZE},
 FROM parsed
 WHERE event_id IS NULL OR event_type IS NULL OR event_type NOT IN {_KINDS} OR event_time_ts IS NULL"""
 
+QUARANTINE_REASONS_DAILY_SQL = f"""WITH {_BRONZE_PARSED},
+bad AS (
+    SELECT event_date, event_id,
+           CASE WHEN event_id IS NULL THEN 'null_event_id'
+                WHEN event_type IS NULL OR event_type NOT IN {_KINDS} THEN 'bad_event_type'
+                WHEN event_time_ts IS NULL THEN 'bad_event_time' END AS reason
+    FROM parsed
+)
+SELECT event_date, reason, count(*)::BIGINT AS rows, count(DISTINCT event_id)::BIGINT AS distinct_event_ids
+FROM bad WHERE reason IS NOT NULL GROUP BY event_date, reason"""
+
 DEDUP_EVENTS_SQL = f"""SELECT {_SILVER} FROM silver_events
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) = 1"""
 
@@ -287,6 +298,18 @@ SELECT event_date, session_id, user_id, event_hour, user_signup_channel, user_co
        total_purchase_amount, session_start_time, session_end_time, session_duration_minutes, conversion_rate
 FROM sessions"""
 
+SESSION_GRAIN_AUDIT_SQL = f"""WITH {_SESSION_EVENTS},
+per_session AS (
+    SELECT event_date, session_id, user_id,
+           count(DISTINCT (event_hour, device_type)) AS hourly_rows,
+           count(DISTINCT event_hour) AS hours,
+           count(DISTINCT device_type) + max(CASE WHEN device_type IS NULL THEN 1 ELSE 0 END) AS devices
+    FROM session_events GROUP BY event_date, session_id, user_id
+)
+SELECT event_date, count(*)::BIGINT AS sessions, sum(hourly_rows)::BIGINT AS hourly_rows,
+       count_if(hours > 1)::BIGINT AS multi_hour_sessions, count_if(devices > 1)::BIGINT AS multi_device_sessions
+FROM per_session GROUP BY event_date"""
+
 DAILY_REVENUE_RECONCILIATION_SQL = f"""WITH {_SESSIONS},
 ev AS (SELECT event_date, coalesce(sum(CASE WHEN event_type = 'purchase' THEN amount_dec END), 0) AS r
        FROM distinct_events GROUP BY event_date),
@@ -567,6 +590,7 @@ UNION ALL SELECT 'analytics.facts_user_sessions', count(*)::BIGINT FROM sessions
 QUERIES: dict[str, str] = {
     "valid_events": VALID_EVENTS_SQL,
     "invalid_event_quarantine": INVALID_EVENT_QUARANTINE_SQL,
+    "quarantine_reasons_daily": QUARANTINE_REASONS_DAILY_SQL,
     "dedup_events": DEDUP_EVENTS_SQL,
     "constraint_audit": CONSTRAINT_AUDIT_SQL,
     "processing_latency": PROCESSING_LATENCY_SQL,
@@ -580,6 +604,7 @@ QUERIES: dict[str, str] = {
     "facts_purchases": FACTS_PURCHASES_SQL,
     "facts_user_sessions_hourly": FACTS_USER_SESSIONS_HOURLY_SQL,
     "facts_user_sessions": FACTS_USER_SESSIONS_SQL,
+    "session_grain_audit": SESSION_GRAIN_AUDIT_SQL,
     "daily_revenue_reconciliation": DAILY_REVENUE_RECONCILIATION_SQL,
     "user_purchase_history": USER_PURCHASE_HISTORY_SQL,
     "product_performance": PRODUCT_PERFORMANCE_SQL,

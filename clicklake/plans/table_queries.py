@@ -97,6 +97,11 @@ def invalid_event_quarantine(spark: SparkSession, root: str, out_root: str | Non
     return written.select(*BRONZE_COLUMNS, "reason")
 
 
+def quarantine_reasons_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined bronze rows per ingest date and failure reason, for data-quality alerting."""
+    return cleaning.quarantine_reasons_daily(_bronze(spark, root))
+
+
 def dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """Silver with repeated deliveries removed: one row per ``event_id``, earliest ingest."""
     silver = _silver(spark, root)
@@ -190,6 +195,11 @@ def facts_user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return _sessions(spark, root)
 
 
+def session_grain_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how far the hourly session grain splits declared sessions across hours and devices."""
+    return facts.session_grain_audit(facts.session_events(_silver(spark, root), tables.app_users(spark, root)))
+
+
 def daily_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per day, purchase revenue from event, purchase and session facts, and whether they agree.
 
