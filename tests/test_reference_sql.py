@@ -1,4 +1,4 @@
-"""Every table-level query against its reference SQL, on the small, medium and irregular tables."""
+"""Every table-level query against its reference SQL, on the medium and the irregular tables."""
 
 from __future__ import annotations
 
