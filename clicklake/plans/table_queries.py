@@ -360,9 +360,11 @@ def product_dimension_seed(spark: SparkSession, root: str, out_root: str | None
 
 # --- jobs ---------------------------------------------------------------------------------------
 
-def _latest_event_hour(silver: DataFrame):
-    latest = silver.agg(F.max("event_time_ts")).first()[0]
-    return latest.date(), latest.hour
+def _latest_event_hour(events: DataFrame):
+    """UTC date and hour of the latest ``event_time_ts``, computed in Spark (session zone UTC)."""
+    latest = events.agg(F.max("event_time_ts").alias("t")).select(
+        F.to_date("t").alias("d"), F.hour("t").alias("h")).first()
+    return latest["d"], latest["h"]
 
 
 def silver_hour_job(spark: SparkSession, root: str, date=None, hour: int | None = None, policy: str = "reassign",
@@ -399,8 +401,9 @@ def day_backfill(spark: SparkSession, root: str, start=None, end=None, lake_root
     """Rebuild silver and gold for a range of event days (default: every day bronze holds)."""
     bronze = _bronze(spark, root)
     if start is None or end is None:
-        span = cleaning.valid_events(bronze).agg(F.min("event_time_ts"), F.max("event_time_ts")).first()
-        start, end = span[0].date(), span[1].date()
+        span = cleaning.valid_events(bronze).agg(F.min(F.to_date("event_time_ts")).alias("a"),
+                                                   F.max(F.to_date("event_time_ts")).alias("b")).first()
+        start, end = span["a"], span["b"]
     base = lake_root or fresh_folder(spark, "lake")
     return jobs.day_backfill(spark, bronze, tables.app_users(spark, root), tables.app_products(spark, root),
                              f"{base}/silver", f"{base}/gold", start, end)
