@@ -71,8 +71,9 @@ def _keep_first_copies(horizon_us: int):
 def first_deliveries(bronze: DataFrame, horizon_hours: int = HORIZON_HOURS, watermark: str = "1 hour") -> DataFrame:
     """Valid bronze rows with repeated deliveries of an event within ``horizon_hours`` removed.
 
-    Works on a streaming or a static DataFrame.  Output: the 22 fields,
-    ``ingest_time``, ``event_time_ts`` and the UTC ``event_date``/``event_hour``.
+    ``bronze`` must be a streaming DataFrame read in ingest-time order; each key's
+    rows within a micro-batch are bounded by the batch size.  Output: the 22
+    fields, ``ingest_time``, ``event_time_ts`` and the UTC ``event_date``/``event_hour``.
     """
     valid = valid_events(bronze)
     packed = valid.select(
