@@ -48,11 +48,6 @@ def _channel_perf(spark, root):
     return views.channel_performance(facts.measured_events(_silver(spark, root)), tables.app_users(spark, root))
 
 
-def _user_events(spark, root):
-    events = facts.measured_events(_silver(spark, root))
-    return events
-
-
 def _sessions(spark, root):
     return facts.sessions(facts.session_events(_silver(spark, root), tables.app_users(spark, root)))
 
@@ -255,7 +250,7 @@ def top_products(spark: SparkSession, root: str, as_of=None, days: int = 30, k:
 def channel_funnel(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """View, cart and purchase funnel of distinct users per signup channel."""
     as_of = _as_of(spark, root, as_of)
-    return reports.channel_funnel(_user_events(spark, root), tables.app_users(spark, root), as_of, days)
+    return reports.channel_funnel(facts.measured_events(_silver(spark, root)), tables.app_users(spark, root), as_of, days)
 
 
 def session_conversion(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
@@ -298,7 +293,7 @@ def channel_daily(spark: SparkSession, root: str, as_of=None, days: int = 30) ->
 def channel_efficiency(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Per signup channel conversion and revenue per buyer over the trailing window."""
     as_of = _as_of(spark, root, as_of)
-    return reports.channel_efficiency(_user_events(spark, root), tables.app_users(spark, root), as_of, days)
+    return reports.channel_efficiency(facts.measured_events(_silver(spark, root)), tables.app_users(spark, root), as_of, days)
 
 
 def device_performance(spark: SparkSession, root: str) -> DataFrame:
