@@ -76,3 +76,45 @@ def session_quality(spark, gold_root, as_of=None, days=30):
 def cart_abandonment(spark, gold_root, as_of=None, days=30):
     return reports.cart_abandonment(gold_table(spark, gold_root, "facts_user_sessions"),
                                     _as_of(spark, gold_root, as_of), days)
+
+
+def product_performance(spark, gold_root, tables_root):
+    return views.product_performance(gold_table(spark, gold_root, "facts_events"),
+                                     tables.app_products(spark, tables_root))
+
+
+def channel_performance(spark, gold_root, tables_root):
+    return views.channel_performance(gold_table(spark, gold_root, "facts_events"),
+                                     tables.app_users(spark, tables_root))
+
+
+def session_conversion(spark, gold_root, as_of=None, days=30):
+    return reports.session_conversion(gold_table(spark, gold_root, "facts_user_sessions"),
+                                      _as_of(spark, gold_root, as_of), days)
+
+
+def channel_lifetime_value(spark, gold_root):
+    return reports.channel_lifetime_value(
+        views.user_purchase_history(gold_table(spark, gold_root, "facts_purchases")))
+
+
+def top_customers(spark, gold_root, k=20):
+    return reports.top_customers(views.user_purchase_history(gold_table(spark, gold_root, "facts_purchases")), k)
+
+
+def product_dashboard(spark, gold_root, tables_root, min_views=10, k=20):
+    return reports.product_dashboard(product_performance(spark, gold_root, tables_root), min_views, k)
+
+
+def category_performance(spark, gold_root, tables_root):
+    return reports.category_performance(product_performance(spark, gold_root, tables_root))
+
+
+def channel_daily(spark, gold_root, tables_root, as_of=None, days=30):
+    return reports.channel_daily(channel_performance(spark, gold_root, tables_root),
+                                 _as_of(spark, gold_root, as_of), days)
+
+
+def channel_efficiency(spark, gold_root, tables_root, as_of=None, days=30):
+    return reports.channel_efficiency(gold_table(spark, gold_root, "facts_events"),
+                                      tables.app_users(spark, tables_root), _as_of(spark, gold_root, as_of), days)

@@ -25,7 +25,10 @@ def _rows(df):
     ("revenue_by_category_brand", False), ("daily_revenue", False), ("top_products", True),
     ("user_purchase_history", False), ("customer_segments", False), ("channel_funnel", True),
     ("device_performance", False), ("geo_performance", False), ("session_quality", False),
-    ("cart_abandonment", False),
+    ("cart_abandonment", False), ("product_performance", True), ("channel_performance", True),
+    ("session_conversion", False), ("channel_lifetime_value", False), ("top_customers", False),
+    ("product_dashboard", True), ("category_performance", True), ("channel_daily", True),
+    ("channel_efficiency", True),
 ])
 def test_gold_report_equals_silver_report(spark, sf001, gold_root, name, needs_tables):
     args = (spark, gold_root, sf001) if needs_tables else (spark, gold_root)
