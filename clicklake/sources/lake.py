@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,16 +147,19 @@ def overwrite_day(df: DataFrame, root: str, date, hourly: bool = True) -> None:
         overwrite_folder(body, partition_path(root, date))
 
 
-def _existing_partitions(spark: SparkSession, root: str, scope: Column,
-                         schema: StructType) -> set[tuple[str, ...]]:
+def _existing_partitions(spark: SparkSession, root: str, scope: Column, schema: StructType,
+                         partition_by: tuple[str, ...]) -> set[tuple[str, ...]]:
+    """Partitions under ``root`` that ``scope`` selects and that hold rows, as text values.
+
+    The scope predicate prunes folders before any file is opened, and only the
+    partition columns are read, so the cost grows with the partitions in scope,
+    not with the table.
+    """
     table = read_partitioned(spark, root, schema)
     if table is None:
         return set()
-    found = set()
-    for f in table.where(scope).inputFiles():
-        keys = re.findall(r"/(event_date|event_hour)=([^/]+)", f)
-        found.add(tuple(v for _, v in keys))
-    return found
+    keys = table.where(scope).select(*[F.col(c).cast("string") for c in partition_by]).distinct().collect()
+    return {tuple(str(v) for v in row) for row in keys}
 
 
 def overwrite_range(df: DataFrame, root: str, partition_by: tuple[str, ...], scope: Column) -> None:
@@ -176,7 +178,7 @@ def overwrite_range(df: DataFrame, root: str, partition_by: tuple[str, ...], sco
             (df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
              .parquet(root))
         return
-    before = _existing_partitions(spark, root, scope, df.schema)
+    before = _existing_partitions(spark, root, scope, df.schema, partition_by)
     if not before:
         with _spread_small_writes(spark):
             (df.hint("rebalance", *partition_by).write.mode("overwrite")

@@ -103,3 +103,17 @@ def test_catalog_reregistration_points_at_the_new_folder_only(spark, sf001, scra
               table_queries.gold_catalog_register(spark, sf001, gold_root=f"{scratch}/gold-b").collect()}
     assert first == second
     assert spark.read.parquet(f"{scratch}/gold-a/facts_events").count() == first["analytics.facts_events"]
+
+
+def test_day_backfill_leaves_days_outside_the_range_untouched(spark, scratch):
+    u, p = users(spark, [{"user_id": "U_1"}]), products(spark, [{"product_id": "P_1"}])
+    silver_root, gold_root = f"{scratch}/silver", f"{scratch}/gold"
+    first = bronze(spark, [bronze_row(event_id="old", event_time="2026-09-05T10:00:00Z"),
+                           bronze_row(event_id="in", event_time="2026-09-01T10:00:00Z")])
+    jobs.day_backfill(spark, first, u, p, silver_root, gold_root, "2026-09-01", "2026-09-05")
+    second = bronze(spark, [bronze_row(event_id="new", event_time="2026-09-01T11:00:00Z")])
+    jobs.day_backfill(spark, second, u, p, silver_root, gold_root, "2026-09-01", "2026-09-01")
+    assert sorted(r.event_id for r in lake.read_silver(spark, silver_root).collect()) == ["new", "old"]
+    gold_events = spark.read.parquet(f"{gold_root}/facts_events")
+    assert sorted(r.event_id for r in gold_events.collect()) == ["new", "old"]
+    assert spark.read.parquet(f"{gold_root}/facts_user_sessions").count() == 2
