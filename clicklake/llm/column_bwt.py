@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from clicklake.llm.arrays import distinct, mix, slices
-from clicklake.llm.shelves import by_bucket, contained, merged_keys, shared_keys, shelved
+from clicklake.llm.shelves import by_bucket, contained, folded, merged_keys, shared_keys, shelved
 
 #: Bytes of the strings that minimisers are chosen from.
 _SEED = 20
@@ -121,7 +121,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, shelf_bytes: int = 8
         parts: list[tuple[np.ndarray, ...]] = []
         for a, b in slices(texts, 1 << 20):
             found = pieces(texts[a:b], window)
-            contents, at = _contents(found), np.flatnonzero(contained(found.key, shared))
+            contents, at = _contents(found), np.flatnonzero(contained(folded(found.key, count), shared))
             owners = ids[a + found.text[at]]
             order = np.lexsort((owners, contents[at]))
             at, owners = at[order], owners[order]

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from clicklake.llm.arrays import Words, mix, odd_factors, slices
-from clicklake.llm.shelves import by_bucket, contained, merged_keys, shared_keys, shelved
+from clicklake.llm.shelves import by_bucket, contained, folded, merged_keys, shared_keys, shelved
 
 _ROUNDS = 4
 #: Words at either end of a passage whose symbols can depend on what stands beside it: one
@@ -64,9 +64,9 @@ def _window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return first, mix((sums[first + size] - sums[first]) * inverse[first])
 
 
-def _possible(parse: Parse, first: np.ndarray, size: int, shared: np.ndarray) -> np.ndarray:
+def _possible(parse: Parse, first: np.ndarray, size: int, shared: np.ndarray, buckets: int) -> np.ndarray:
     """Which windows have only shared symbols between their margins."""
-    dead = np.r_[0, np.cumsum(~contained(parse.names, shared))]
+    dead = np.r_[0, np.cumsum(~contained(folded(parse.names, buckets), shared))]
     begun = np.searchsorted(parse.starts, np.arange(parse.length + 1))
     low = np.minimum(parse.place[first] + _MARGIN, parse.length)
     high = np.maximum(parse.place[first + size - 1] + 1 - _MARGIN, 0)
@@ -99,7 +99,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, shelf_bytes: int = 8
         for a, b in slices(texts, 1 << 20):
             words = Words(texts[a:b])
             first, found = _window_hashes(words, window)
-            possible = _possible(Parse(words), first, window, shared) if len(first) else first > 0
+            possible = _possible(Parse(words), first, window, shared, count) if len(first) else first > 0
             hashes.append(found[possible])
             owners.append(ids[a + np.searchsorted(words.bounds, first[possible], "right") - 1])
         merged, holders = np.concatenate(hashes), np.concatenate(owners)

@@ -54,8 +54,17 @@ def contained(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return found
 
 
+def folded(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Each key's bucket and its upper 32 bits, which is all that is sent of it."""
+    return ((keys % np.uint64(buckets)) << np.uint64(32)) | (keys >> np.uint64(32))
+
+
 def shared_keys(shelves: DataFrame, count: int, find: KeyFinder) -> DataFrame:
-    """Per shelf, those of its keys that more than one document holds: ``shelf``, ``keys`` (sorted 64-bit values)."""
+    """Per shelf, those of its keys that more than one document holds: ``shelf`` and ``keys``, ``folded`` over ``count``.
+
+    Very rarely, two different keys are alike when folded; a key is then taken for a shared
+    one, and the comparison of what it stands for settles the matter.
+    """
 
     def gathered(shelf: pd.DataFrame) -> pd.DataFrame:
         texts = shelf["text"].tolist()
@@ -74,16 +83,17 @@ def shared_keys(shelves: DataFrame, count: int, find: KeyFinder) -> DataFrame:
         several = np.maximum.reduceat(holders, first) != np.minimum.reduceat(holders, first) if len(first) else first > 0
         merged, rows = merged[first], []
         for bucket, at in by_bucket(merged, count):
-            rows.append((bucket, int(shelf["shelf"].iloc[0]), merged[at].tobytes(), np.packbits(several[at]).tobytes()))
+            rows.append((bucket, int(shelf["shelf"].iloc[0]), (merged[at] >> np.uint64(32)).astype(np.uint32).tobytes(), np.packbits(several[at]).tobytes()))
         return pd.DataFrame(rows, columns=["bucket", "shelf", "keys", "several"])
 
     def compared(bucket: pd.DataFrame) -> pd.DataFrame:
-        held = [np.frombuffer(keys, np.uint64) for keys in bucket["keys"]]
+        held = [np.frombuffer(keys, np.uint32).astype(np.uint64) for keys in bucket["keys"]]
+        place = np.uint64(int(bucket["bucket"].iloc[0]) << 32)
         several = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(keys)).astype(bool)
                    for bits, keys in zip(bucket["several"], held)]
         merged = np.sort(np.concatenate([*held, *(keys[more] for keys, more in zip(held, several))]))
         shared = merged[:-1][merged[1:] == merged[:-1]]
-        found = [keys[contained(keys, shared)].tobytes() for keys in held]
+        found = [(keys[contained(keys, shared)] | place).tobytes() for keys in held]
         return pd.DataFrame({"shelf": bucket["shelf"], "keys": found})
 
     sent = shelves.groupBy("shelf").applyInPandas(gathered, "bucket int, shelf int, keys binary, several binary")
