@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklake.llm.arrays import Words, distinct, mix, odd_factors, shingles, shingle_sets, slices
@@ -52,8 +52,9 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
     return texts.mapInPandas(signed, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
-def _candidates(signatures: DataFrame, trees: int, min_depth: int, least_alike: float, reach: int, turn: int) -> DataFrame:
-    """Per document and tree, the most alike neighbour of another component within ``reach`` places.
+def _candidates(signatures: DataFrame, trees: int, min_depth: int, least_alike: float, reach: int, partners: int,
+                turn: int) -> DataFrame:
+    """Pairs of each document and its ``partners`` most alike neighbours of other components within ``reach`` places.
 
     Takes ``doc_id``, ``component`` and ``signature``.  ``turn`` moves the value that each order starts from.
     """
@@ -77,15 +78,18 @@ def _candidates(signatures: DataFrame, trees: int, min_depth: int, least_alike:
                     better = alike > np.maximum(best[own], least_alike)
                     best[own[better]], partner[own[better]] = alike[better], other[better]
             found = np.flatnonzero(partner >= 0)
-            yield pd.DataFrame({"a": np.maximum(ids[found], ids[partner[found]]),
-                                "b": np.minimum(ids[found], ids[partner[found]])})
+            yield pd.DataFrame({"own": ids[found], "a": np.maximum(ids[found], ids[partner[found]]),
+                                "b": np.minimum(ids[found], ids[partner[found]]), "alike": best[found]})
 
     ordered = signatures.select("doc_id", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     first = f"pmod(tree * {step} + {turn}, {_VALUES})"
     turned = ordered.select("doc_id", "component", "tree", F.expr(
         f"concat(substring(signature, {first} + 1), substring(signature, 1, {first}))").alias("key"))
-    return (turned.repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "doc_id")
-            .mapInPandas(neighbours, "a long, b long").distinct())
+    found = (turned.repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "doc_id")
+             .mapInPandas(neighbours, "own long, a long, b long, alike double"))
+    nearest = Window.partitionBy("own").orderBy(F.desc("alike"), "a", "b")
+    ranked = found.groupBy("own", "a", "b").agg(F.max("alike").alias("alike")).withColumn("rank", F.row_number().over(nearest))
+    return ranked.where(F.col("rank") <= partners).select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -108,7 +112,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int)
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, trees: int = 16, min_depth: int = 3,
-                    least_alike: float = 0.62, reach: int = 32) -> DataFrame:
+                    least_alike: float = 0.62, reach: int = 32, partners: int = 6) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
     Takes ``doc_id`` and ``text`` and ignores other columns.  Texts are compared in lower case
@@ -128,27 +132,27 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
         F.min("doc_id").alias("class_id"), F.first("signature").alias("signature"))
     classes = stored(classes, "classes")
     groups = classes.select("class_id", F.col("class_id").alias("component_id"))
-    active = classes.select(F.col("class_id").alias("doc_id"), F.col("class_id").alias("component"), "signature")
-    links = tried = None
-    turn = 0
+    near = classes.select("class_id", "signature")
+    tried, turn = None, 0
     while True:
-        pairs = _candidates(active, trees, min_depth, least_alike, reach, turn)
+        active = near.join(groups, "class_id").select(F.col("class_id").alias("doc_id"), F.col("component_id").alias("component"), "signature")
+        pairs = _candidates(active, trees, min_depth, least_alike, reach, partners, turn)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
-        found = stored(_confirmed(pairs, documents, words, percent), "links")
-        if found.isEmpty():
+        links = stored(_confirmed(pairs, documents, words, percent), "links")
+        if links.isEmpty():
             break
-        links = found if links is None else links.unionAll(found)
         tried = pairs if tried is None else tried.unionAll(pairs)
-        linked = stored(components(links), "components")
+        for end in ("a", "b"):
+            own = groups.select(F.col("class_id").alias(end), F.col("component_id").alias("to"))
+            links = links.join(own, end).drop(end).withColumnRenamed("to", end)
+        merged = components(links).select(F.col("id").alias("component_id"), F.col("component").alias("to"))
+        groups = stored(groups.join(merged, "component_id", "left").select(
+            "class_id", F.coalesce("to", "component_id").alias("component_id")), "groups")
         if turn == 0:
-            near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            signatures = stored(active.drop("component").join(near, "doc_id", "left_semi"), "signatures")
-        active = signatures.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "doc_id", F.coalesce("component", "doc_id").alias("component"), "signature")
-        groups = classes.join(linked, classes["class_id"] == linked["id"], "left").select(
-            "class_id", F.coalesce("component", "class_id").alias("component_id"))
+            seen = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
+            near = stored(near.join(seen, "class_id", "left_semi"), "signatures")
         turn += 1
     members = classes.select(*same_set, "class_id").join(groups, "class_id").drop("class_id")
     return signed.join(members, same_set, "left").select(
