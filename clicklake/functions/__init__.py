@@ -5,7 +5,6 @@ from clicklake.functions.numeric import (
     mean_as_double,
     money,
     percent_rate,
-    round_money_double,
 )
 from clicklake.functions.eventtime import (
     ISO_DATE_TIME_PATTERN,
@@ -23,5 +22,4 @@ __all__ = [
     "money",
     "parse_event_time",
     "percent_rate",
-    "round_money_double",
 ]

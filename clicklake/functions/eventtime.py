@@ -1,6 +1,6 @@
 """Event-time parsing.
 
-An event time is valid when it is an ISO-8601 date-time with seconds, an
+An event time is valid when the whole text is an ISO-8601 date-time with seconds, an
 optional fraction, and either ``Z`` or a ``+HH:MM``/``-HH:MM`` offset.  It is
 read as an instant and shown in UTC; anything else (epoch numbers, free text,
 impossible dates) parses to null without raising, so one bad message never
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape of event_time: date, 'T', time with seconds, optional fraction, Z or +/-HH:MM.
-ISO_DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(c: Column | str = "event_time") -> Column:

@@ -40,11 +40,6 @@ def percent_rate(num: Column | str, den: Column | str) -> Column:
     return F.when(d != 0, F.round(n * F.lit(100) / d, 2)).cast("double")
 
 
-def round_money_double(c: Column | str, places: int = 2) -> Column:
-    """A decimal value rounded half-up and returned as a double."""
-    return F.round(_col(c), places).cast("double")
-
-
 def mean_as_double(total: Column | str, count: Column | str) -> Column:
     """An unrounded mean ``double(total) / count``; null when ``count`` is 0."""
     c = _col(count)

@@ -53,15 +53,6 @@ def failure_reason(event_time_ts: Column | None = None) -> Column:
     )
 
 
-def is_valid() -> Column:
-    """True when a row passes every silver validation check."""
-    return (
-        F.col("event_id").isNotNull()
-        & F.coalesce(F.col("event_type").isin(*VALID_EVENT_TYPES), F.lit(False))
-        & parse_event_time("event_time").isNotNull()
-    )
-
-
 def valid_events(bronze: DataFrame) -> DataFrame:
     """Bronze rows that pass validation, with ``event_time_ts`` and ``ingest_time_ts`` added.
 

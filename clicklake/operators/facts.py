@@ -29,6 +29,7 @@ FACTS_EVENTS_COLUMNS = [
 SESSION_HOURLY_KEYS = ["event_date", "event_hour", "session_id", "user_id", "user_signup_channel", "user_country",
                        "device_type"]
 SESSION_KEYS = ["event_date", "session_id", "user_id"]
+_USER_COLUMNS = ("user_signup_channel", "user_country")
 SESSION_FIRST_EVENT = ["event_hour", "user_signup_channel", "user_country", "device_type"]
 
 # Relative standard deviation of the distinct-product sketch in session_products_approx.
@@ -107,38 +108,51 @@ def _session_measure_types(df: DataFrame) -> DataFrame:
     })
 
 
-def sessions_hourly(events_facts: DataFrame, exact: bool = True) -> DataFrame:
+def _with_users(sessions_: DataFrame, users: DataFrame | None, columns: list[str]) -> DataFrame:
+    """Attach channel and country to aggregated sessions, in the declared column order."""
+    if users is None:
+        return sessions_
+    joined = enrich(sessions_, users, None, user_columns=list(_USER_COLUMNS))
+    return joined.select(*columns, *[c for c in sessions_.columns if c not in columns])
+
+
+def sessions_hourly(events_facts: DataFrame, exact: bool = True, users: DataFrame | None = None) -> DataFrame:
     """Session activity at the written grain (date, hour, session, user, channel, user country, device).
 
+    With ``users``, events need no user attributes: they are joined to the sessions, which are
+    far fewer, so a busy account's events are not brought together for the join.
+
     Null key values form their own groups.  With ``exact=False`` the distinct
     product count is a HyperLogLog++ estimate, which needs no second shuffle.
     """
     distinct_products = (F.count_distinct("product_id") if exact
                          else F.approx_count_distinct("product_id", SESSION_SKETCH_RSD))
-    out = events_facts.groupBy(*SESSION_HOURLY_KEYS).agg(*_session_measures(distinct_products))
-    return _session_measure_types(out)
+    keys = [c for c in SESSION_HOURLY_KEYS if users is None or c not in _USER_COLUMNS]
+    out = events_facts.groupBy(*keys).agg(*_session_measures(distinct_products))
+    return _with_users(_session_measure_types(out), users, SESSION_HOURLY_KEYS)
 
 
-def sessions(events_facts: DataFrame) -> DataFrame:
+def sessions(events_facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Session facts at the declared grain (date, session, user) with duration and conversion rate.
 
     Hour, device, channel and user country come from the session's first event
-    by (event time, event id).
+    by (event time, event id).  ``users`` works as in ``sessions_hourly``.
     """
-    first = F.min_by(F.struct(*SESSION_FIRST_EVENT), F.struct("event_timestamp", "event_id"))
+    told = [c for c in SESSION_FIRST_EVENT if users is None or c not in _USER_COLUMNS]
+    first = F.min_by(F.struct(*told), F.struct("event_timestamp", "event_id"))
     agg = events_facts.groupBy(*SESSION_KEYS).agg(
         first.alias("_first"), *_session_measures(F.count_distinct("product_id"))
     )
     seconds = F.unix_seconds("session_end_time") - F.unix_seconds("session_start_time")
     out = agg.select(
         *SESSION_KEYS,
-        *[F.col(f"_first.{c}").alias(c) for c in SESSION_FIRST_EVENT],
+        *[F.col(f"_first.{c}").alias(c) for c in told],
         "event_count", "unique_products_viewed", "product_views", "add_to_cart_count", "purchase_count",
         "max_purchase_amount", "total_purchase_amount", "session_start_time", "session_end_time",
         half_up_ratio(seconds, F.lit(60), 2).try_cast("decimal(10,2)").alias("session_duration_minutes"),
         half_up_ratio("purchase_count", "event_count", 4).try_cast("decimal(5,4)").alias("conversion_rate"),
     )
-    return _session_measure_types(out)
+    return _with_users(_session_measure_types(out), users, SESSION_KEYS + SESSION_FIRST_EVENT)
 
 
 def measured_events(silver: DataFrame) -> DataFrame:
@@ -146,16 +160,11 @@ def measured_events(silver: DataFrame) -> DataFrame:
     return distinct_events(silver).withColumn("amount", money("amount", MONEY))
 
 
-def session_events(silver: DataFrame, users: DataFrame) -> DataFrame:
-    """The ``facts_events`` columns the session facts read, joined to users only.
-
-    Session facts use no product attribute, so the product join is skipped.
-    """
-    enriched = enrich(distinct_events(silver), users, None,
-                      user_columns=["user_signup_channel", "user_country"])
-    return enriched.select(
+def session_events(silver: DataFrame) -> DataFrame:
+    """The event columns that the session facts read, without dimension attributes."""
+    return distinct_events(silver).select(
         "event_id", "event_type", F.col("event_time_ts").alias("event_timestamp"), "event_date", "event_hour",
-        "session_id", "user_id", "user_signup_channel", "user_country", "device_type", "product_id",
+        "session_id", "user_id", "device_type", "product_id",
         money("amount", MONEY).alias("amount"),
     )
 

@@ -405,10 +405,13 @@ def repeated_order_audit(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per event date: an estimate of distinct active users (HyperLogLog++) and the exact event count."""
-    agg = events.groupBy("event_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("active_users"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    return agg.select("event_date", F.col("active_users").cast("bigint"), F.col("events").cast("bigint"))
+def approx_daily_active_users(silver: DataFrame, events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per event date: an estimate of distinct active users (HyperLogLog++) and the exact event count.
+
+    Users are taken from all ``silver`` rows, since a repeated delivery still shows an active
+    user; ``events`` holds one row per event, and a date without any counts 0.
+    """
+    users = silver.groupBy("event_date").agg(F.approx_count_distinct("user_id", rsd).alias("active_users"))
+    counts = events.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
+    return users.join(counts, "event_date", "left").select(
+        "event_date", F.col("active_users").cast("bigint"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))

@@ -11,27 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklake.functions.numeric import rounded_mean
-from clicklake.operators.dimensions import product_attributes, user_attributes
+from clicklake.operators.dimensions import enrich_users, product_attributes, user_attributes
 
 MONEY_SUM = "decimal(22,2)"
 
 
-def user_purchase_history(purchases: DataFrame) -> DataFrame:
+def user_purchase_history(purchases: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per buyer (``user_id``; a null id is one buyer): purchases, spend, average order, last date, categories.
 
     ``purchases`` has the ``facts_purchases`` shape.  ``avg_order_value`` is the
     mean of non-null amounts rounded half-up to cents; the exact decimal is kept
     in ``avg_order_value_exact`` for the tier and channel reports that average it.
+    With ``users``, purchases need no user attributes: they are joined to the buyers.
     """
+    known = ["user_country", "user_signup_channel"]
     agg = purchases.groupBy("user_id").agg(
-        F.first("user_country", ignorenulls=True).alias("user_country"),
-        F.first("user_signup_channel", ignorenulls=True).alias("user_signup_channel"),
+        *([F.first(c, ignorenulls=True).alias(c) for c in known] if users is None else []),
         F.count(F.lit(1)).alias("total_purchases"),
         F.sum("purchase_amount").alias("total_spent"),
         F.count("purchase_amount").alias("_amounts"),
         F.max("event_date").alias("last_purchase_date"),
         F.count_distinct("product_category").alias("categories_purchased"),
     )
+    if users is not None:
+        agg = enrich_users(agg, users, known)
     aov = rounded_mean("total_spent", "_amounts", 2)
     return agg.select(
         "user_id", "user_country", "user_signup_channel",

@@ -72,12 +72,28 @@ def _read_gold(spark: SparkSession, gold_root: str, table: str, schema) -> DataF
     return lake.read_partitioned(spark, f"{gold_root.rstrip('/')}/{table}", schema).select(*schema.names)
 
 
+def _first_delivered_here(silver: DataFrame, date, hour: int | None = None) -> DataFrame:
+    """Silver rows of a day or hour, without events that another day or hour received earlier.
+
+    An event id that was delivered under two event times belongs where its earliest delivery
+    is, as when gold is built from all of silver.  Elsewhere only ids and times are read.
+    """
+    silver = cleaning.ensure_timestamps(silver)
+    scope = lake.silver_scope(silver, date, hour)
+    rows = silver.where(scope)
+    elsewhere = silver.where(~scope).select("event_id", "ingest_time").join(
+        rows.select("event_id").distinct(), "event_id", "left_semi")
+    earlier = elsewhere.groupBy("event_id").agg(F.min("ingest_time").alias("_elsewhere"))
+    here = F.col("_elsewhere").isNull() | (F.col("ingest_time") <= F.col("_elsewhere"))
+    return rows.join(earlier, "event_id", "left").where(here).select(silver.columns)
+
+
 def gold_day_job(spark: SparkSession, silver: DataFrame, users: DataFrame, products: DataFrame, gold_root: str,
                  date) -> DataFrame:
     """Build gold for event day ``date``: event, purchase and both session facts; returns that day's event facts."""
     configure(spark)
     day = _day(date)
-    day_events = facts.facts_events(lake.silver_scan(silver, day), users, products)
+    day_events = facts.facts_events(_first_delivered_here(silver, day), users, products)
     schema = day_events.schema
     lake.overwrite_day(day_events, f"{gold_root}/facts_events", day, hourly=True)
     written = _read_gold(spark, gold_root, "facts_events", schema).where(F.col("event_date") == F.lit(day))
@@ -95,7 +111,7 @@ def gold_hour_job(spark: SparkSession, silver: DataFrame, users: DataFrame, prod
     """
     configure(spark)
     day = _day(date)
-    hour_events = facts.facts_events(lake.silver_scan(silver, day, hour), users, products)
+    hour_events = facts.facts_events(_first_delivered_here(silver, day, hour), users, products)
     schema = hour_events.schema
     lake.overwrite_hour(hour_events, f"{gold_root}/facts_events", day, hour)
     here = (F.col("event_date") == F.lit(day)) & (F.col("event_hour") == F.lit(int(hour)))

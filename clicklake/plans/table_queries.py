@@ -37,7 +37,10 @@ def _purchases(spark, root):
 
 
 def _history(spark, root):
-    return views.user_purchase_history(_purchases(spark, root))
+    events = facts.measured_events(_silver(spark, root)).where("event_type = 'purchase'")
+    purchases = dimensions.enrich_products(events, tables.app_products(spark, root), ["product_category"])
+    return views.user_purchase_history(purchases.withColumnRenamed("amount", "purchase_amount"),
+                                       tables.app_users(spark, root))
 
 
 def _performance(spark, root):
@@ -49,7 +52,7 @@ def _channel_perf(spark, root):
 
 
 def _sessions(spark, root):
-    return facts.sessions(facts.session_events(_silver(spark, root), tables.app_users(spark, root)))
+    return facts.sessions(facts.session_events(_silver(spark, root)), tables.app_users(spark, root))
 
 
 def _as_of(spark, root, as_of):
@@ -59,6 +62,13 @@ def _as_of(spark, root, as_of):
     return _silver(spark, root).select(F.max(F.to_date("event_time_ts"))).scalar()
 
 
+def _both_or_neither(date, hour) -> bool:
+    """Whether an hour is left to its default; a date or an hour alone does not name one."""
+    if (date is None) != (hour is None):
+        raise ValueError("give both the date and the hour, or neither")
+    return date is None
+
+
 def _latest(df: DataFrame, column: str):
     """The latest value of ``column`` as a Python value (one small aggregate)."""
     return df.agg(F.max(column)).first()[0]
@@ -131,7 +141,7 @@ def silver_scan(spark: SparkSession, root: str, date=None, hour: int | None = No
 def bronze_hour_scan(spark: SparkSession, root: str, date=None, hour: int | None = None) -> DataFrame:
     """Bronze events of one ingest hour (default: the latest ingest hour present)."""
     bronze = _bronze(spark, root)
-    if date is None or hour is None:
+    if _both_or_neither(date, hour):
         latest = bronze.agg(F.max(F.struct("event_date", "event_hour")).alias("m")).first()["m"]
         date, hour = latest["event_date"], latest["event_hour"]
     return lake.bronze_hour_scan(bronze, date, hour)
@@ -176,13 +186,13 @@ def facts_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def facts_user_sessions_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Session facts at the written (hourly, per device and channel) grain, exact distinct products."""
-    return facts.sessions_hourly(facts.session_events(_silver(spark, root), tables.app_users(spark, root)))
+    return facts.sessions_hourly(facts.session_events(_silver(spark, root)), users=tables.app_users(spark, root))
 
 
 def session_products_approx(spark: SparkSession, root: str) -> DataFrame:
     """Hourly session facts with the distinct product count estimated by a sketch."""
-    return facts.sessions_hourly(facts.session_events(_silver(spark, root), tables.app_users(spark, root)),
-                                 exact=False)
+    return facts.sessions_hourly(facts.session_events(_silver(spark, root)), exact=False,
+                                 users=tables.app_users(spark, root))
 
 
 def facts_user_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +202,7 @@ def facts_user_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def session_grain_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per day, how far the hourly session grain splits declared sessions across hours and devices."""
-    return facts.session_grain_audit(facts.session_events(_silver(spark, root), tables.app_users(spark, root)))
+    return facts.session_grain_audit(facts.session_events(_silver(spark, root)))
 
 
 def daily_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +212,10 @@ def daily_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     three fact tables derive from one deduplication and enrichment instead of three.
     """
     checkpoint_root(spark)
-    events_facts = facts_events(spark, root).checkpoint()
+    needed = ["event_id", "event_type", "event_timestamp", "event_date", "event_hour", "order_id", "user_id",
+              "user_signup_channel", "user_country", "user_device_preference", "product_id", "product_category",
+              "product_brand", "session_id", "device_type", "amount", "currency", "payment_method"]
+    events_facts = facts_events(spark, root).select(*needed).checkpoint()
     return reports.daily_revenue_reconciliation(events_facts, facts.facts_purchases(events_facts),
                                                 facts.sessions(events_facts))
 
@@ -332,7 +345,7 @@ def repeated_order_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users and exact distinct events per silver event date."""
-    return reports.approx_daily_active_users(cleaning.earliest_delivery(_silver(spark, root)))
+    return reports.approx_daily_active_users(_silver(spark, root), cleaning.earliest_delivery(_silver(spark, root)))
 
 
 # --- seeding ------------------------------------------------------------------------------------
@@ -366,7 +379,7 @@ def silver_hour_job(spark: SparkSession, root: str, date=None, hour: int | None
                     max_lateness: int = 3, silver_root: str | None = None) -> DataFrame:
     """Clean one event hour (default: the hour of the latest valid event) from bronze into silver."""
     bronze = _bronze(spark, root)
-    if date is None or hour is None:
+    if _both_or_neither(date, hour):
         date, hour = _latest_event_hour(cleaning.valid_events(bronze))
     out = silver_root or fresh_folder(spark, "silver")
     return jobs.silver_hour_job(spark, bronze, out, date, hour, policy, max_lateness)
@@ -385,7 +398,7 @@ def gold_hour_job(spark: SparkSession, root: str, date=None, hour: int | None =
                   gold_root: str | None = None) -> DataFrame:
     """Refresh one event hour of gold (default: the latest) and return its event facts."""
     silver = _silver(spark, root)
-    if date is None or hour is None:
+    if _both_or_neither(date, hour):
         date, hour = _latest_event_hour(silver)
     out = gold_root or fresh_folder(spark, "gold")
     return jobs.gold_hour_job(spark, silver, tables.app_users(spark, root), tables.app_products(spark, root), out,
@@ -398,7 +411,7 @@ def day_backfill(spark: SparkSession, root: str, start=None, end=None, lake_root
     if start is None or end is None:
         span = cleaning.valid_events(bronze).agg(F.min(F.to_date("event_time_ts")).alias("a"),
                                                    F.max(F.to_date("event_time_ts")).alias("b")).first()
-        start, end = span["a"], span["b"]
+        start, end = start or span["a"], end or span["b"]
     base = lake_root or fresh_folder(spark, "lake")
     return jobs.day_backfill(spark, bronze, tables.app_users(spark, root), tables.app_products(spark, root),
                              f"{base}/silver", f"{base}/gold", start, end)

@@ -1,20 +1,26 @@
 """Insert-only loading of seeded dimension rows into a Parquet dimension table.
 
-The table is created from the current dimension when its folder is empty.
+The table is created from the current dimension when its folder does not exist.
 Loading appends only rows whose key is absent (the first by ``seed_seq`` for a
 key repeated in the batch) and never rewrites existing files, so existing rows
-keep their values and a repeated load adds nothing.  Files hold at most 1,000
-rows each, the batch size of the load.
+keep their values and a repeated load adds nothing.  A null in any column fails the
+load, as every column of a dimension is required.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklake.operators.dimensions import insert_if_absent
 from clicklake.sources.lake import path_exists
 
-BATCH_ROWS = 1000
+
+def _required(rows: DataFrame) -> DataFrame:
+    """The rows as they are; reading a null in any column raises an error."""
+    return rows.select(*[
+        F.coalesce(F.col(c), F.raise_error(F.lit(f"column {c} of a dimension must not be null")).cast(t)).alias(c)
+        for c, t in rows.dtypes])
 
 
 def seed_table(spark: SparkSession, current: DataFrame, incoming: DataFrame, table_root: str, key: str,
@@ -22,8 +28,10 @@ def seed_table(spark: SparkSession, current: DataFrame, incoming: DataFrame, tab
     """Insert the absent keys of ``incoming`` into the table at ``table_root`` and return the whole table."""
     schema = current.schema
     if not path_exists(spark, table_root):
-        current.write.mode("errorifexists").option("maxRecordsPerFile", BATCH_ROWS).parquet(table_root)
+        _required(current).write.parquet(table_root)
+    elif not path_exists(spark, f"{table_root}/_SUCCESS"):
+        raise ValueError(f"{table_root} has no success marker: its last load was cut short; remove it or restore it")
     existing = spark.read.schema(schema).parquet(table_root)
     new_rows = insert_if_absent(existing, incoming, key, order)
-    new_rows.write.mode("append").option("maxRecordsPerFile", BATCH_ROWS).parquet(table_root)
+    _required(new_rows).write.mode("append").parquet(table_root)
     return spark.read.schema(schema).parquet(table_root)

@@ -2,8 +2,9 @@
 
 Decoding is permissive per field: a value of the wrong JSON type nulls only that
 field, unknown fields are ignored and names match exactly.  A body that is not
-one JSON object (broken, empty or an array) decodes to 22 nulls and is kept
-verbatim in ``corrupt_record`` so nothing is silently lost.
+one JSON object (broken, empty, an array, several objects, or an object with text
+after it) decodes to 22 nulls and is kept verbatim in ``corrupt_record``, so nothing
+is silently lost.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from clicklake.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA
 
 _PARSE_SCHEMA = StructType(list(EVENT_SCHEMA.fields) + [StructField("_malformed", StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+_STRICT = {"allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", **_STRICT}
 
 
 def _finite(c: Column) -> Column:
@@ -23,6 +25,12 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
+def _is_object(text: Column) -> Column:
+    """True for text that is exactly one JSON object: the parser reads it, and nothing follows it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & F.from_json(text, "map<string,string>", _STRICT).isNotNull(), F.lit(False))
+
+
 def decode(messages: DataFrame, body: str = "body", keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """The ``keep`` columns, the 22 event fields and ``corrupt_record`` decoded from JSON column ``body``.
 
@@ -33,7 +41,7 @@ def decode(messages: DataFrame, body: str = "body", keep: tuple[str, ...] = ("ms
     parsed = messages.select(
         *[F.col(k) for k in keep],
         F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event"),
-        F.json_object_keys(text).isNotNull().alias("_is_object"),
+        _is_object(text).alias("_is_object"),
         text.alias("_body"),
     )
     cols = []

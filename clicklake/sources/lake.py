@@ -105,17 +105,23 @@ def append_bronze(events: DataFrame, bronze_root: str) -> None:
      .partitionBy("event_date", "event_hour").parquet(bronze_root))
 
 
-def silver_scan(silver: DataFrame, date, hour: int | None = None) -> DataFrame:
-    """Silver rows of event day ``date``, or of one hour of it; ``hour=None`` means the whole day.
+def silver_scope(silver: DataFrame, date, hour: int | None = None) -> Column:
+    """The predicate for event day ``date`` of silver, or for one hour of it.
 
-    Works whether silver stores the date and hour as typed values or as text
-    (``2026-09-01``, ``05``): the hour is compared as a number.
+    Dates and hours stored as text (``2026-09-01``, ``05``) are compared with text, so that
+    the filter reaches the files.
     """
-    day = dt.date.fromisoformat(str(date))
-    cond = F.col("event_date").cast("date") == F.lit(day)
+    day, types = dt.date.fromisoformat(str(date)), dict(silver.dtypes)
+    scope = F.col("event_date") == F.lit(day.isoformat() if types["event_date"] == "string" else day)
     if hour is not None:
-        cond = cond & (F.col("event_hour").try_cast("int") == F.lit(int(hour)))
-    return silver.where(cond)
+        text = [f"{int(hour):02d}", str(int(hour))]
+        scope = scope & F.col("event_hour").isin(text if types["event_hour"] == "string" else [int(hour)])
+    return scope
+
+
+def silver_scan(silver: DataFrame, date, hour: int | None = None) -> DataFrame:
+    """Silver rows of event day ``date``, or of one hour of it; ``hour=None`` means the whole day."""
+    return silver.where(silver_scope(silver, date, hour))
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame | None:
@@ -214,10 +220,13 @@ def register_gold_catalog(spark: SparkSession, gold_root: str, schemas: dict[str
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         location = _join(gold_root, table)
         if spark.catalog.tableExists(f"{database}.{table}"):
-            current = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name = 'Location'").first()
-            if current is not None and current["data_type"].rstrip("/") not in (location, f"file:{location}"):
-                # Registered over another folder: drop the catalog entry (an external table, so no data is
-                # removed) and register it again here, so no partition of the old folder stays listed.
+            about = {row["col_name"]: row["data_type"] for row in
+                     spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name in ('Location', 'Type')").collect()}
+            if about.get("Location", "").rstrip("/") not in (location, f"file:{location}"):
+                if about.get("Type") != "EXTERNAL":
+                    raise ValueError(f"{database}.{table} holds its own data; move or drop it before registering {location}")
+                # Registered over another folder: drop the catalog entry, which leaves the data of an external
+                # table, and register it again here, so no partition of the old folder stays listed.
                 spark.sql(f"DROP TABLE {database}.{table}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING parquet "

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from clicklake.operators import facts, reports
 from clicklake.plans import jobs, table_queries
 from clicklake.sources import dimension_store, lake
 from tests.rows import bronze, bronze_row, products, silver, silver_row, ts, users
@@ -93,7 +94,55 @@ def test_dimension_seed_is_insert_only_and_idempotent(spark, sf001, scratch):
     existing = spark.read.parquet(f"{sf001}/app_users.parquet")
     assert existing.exceptAll(second.select(*existing.columns)).count() == 0
     assert second.select("user_id").distinct().count() == n
-    assert dimension_store.BATCH_ROWS == 1000
+
+
+def test_dimension_seed_rejects_nulls_and_half_written_tables(spark, scratch):
+    users = spark.createDataFrame([("u1", "PK")], "user_id string, country string")
+    batch = spark.createDataFrame([(1, "u2", None)], "seed_seq long, user_id string, country string")
+    with pytest.raises(Exception, match="must not be null"):
+        dimension_store.seed_table(spark, users, batch, f"{scratch}/nulls", "user_id")
+    os.makedirs(f"{scratch}/cut")
+    with pytest.raises(ValueError, match="cut short"):
+        dimension_store.seed_table(spark, users, batch, f"{scratch}/cut", "user_id")
+
+
+def test_registration_never_drops_a_managed_table(spark, sf001, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept")
+    spark.sql("CREATE TABLE kept.facts_events USING parquet AS SELECT 1 AS x")
+    with pytest.raises(ValueError, match="holds its own data"):
+        table_queries.gold_catalog_register(spark, sf001, f"{scratch}/gold", database="kept")
+    assert spark.table("kept.facts_events").count() == 1
+    spark.sql("DROP TABLE kept.facts_events")
+
+
+def test_a_date_or_an_hour_alone_is_refused(spark, sf001):
+    for query in (table_queries.bronze_hour_scan, table_queries.silver_hour_job, table_queries.gold_hour_job):
+        with pytest.raises(ValueError, match="both"):
+            query(spark, sf001, date="2026-11-01")
+
+
+def test_gold_of_a_day_leaves_out_events_first_delivered_on_another_day(spark, sf001, scratch):
+    silver = spark.read.parquet(f"{sf001}/silver_events.parquet")
+    days = [r[0] for r in silver.select("event_date").distinct().orderBy("event_date").limit(2).collect()]
+    one = silver.where(F.col("event_date") == days[0]).limit(1)
+    # Made up for the test: the event comes again a day later under another event time.
+    again = one.withColumns({
+        "event_date": F.lit(days[1]),
+        **{c: F.col(c) + F.expr("INTERVAL 1 DAY") for c in ("event_time_ts", "ingest_time", "ingest_time_ts")}})
+    both = silver.unionByName(again)
+    users, products = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("app_users", "app_products"))
+    whole = facts.facts_events(both, users, products)
+    for day in days:
+        built = jobs.gold_day_job(spark, both, users, products, f"{scratch}/gold", day)
+        wanted = whole.where(F.col("event_date") == F.lit(day).cast("date"))
+        assert sorted(r[0] for r in built.select("event_id").collect()) == sorted(r[0] for r in wanted.select("event_id").collect())
+
+
+def test_active_users_count_on_every_date_of_a_repeated_event(spark):
+    silver = spark.createDataFrame([("e1", "2026-09-01", "u1", 1), ("e1", "2026-09-02", "u2", 2)],
+                                   "event_id string, event_date string, user_id string, ingest_time int")
+    rows = reports.approx_daily_active_users(silver, silver.where("ingest_time = 1")).orderBy("event_date").collect()
+    assert [tuple(r) for r in rows] == [("2026-09-01", 1, 1), ("2026-09-02", 1, 0)]
 
 
 def test_catalog_reregistration_points_at_the_new_folder_only(spark, sf001, scratch):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from clicklake.functions.eventtime import parse_event_time
 from clicklake.schemas import EVENT_COLUMNS
 from clicklake.sources import json_codec
 from tests.rows import silver, silver_row
@@ -50,3 +51,16 @@ def test_encode_writes_all_fields_and_round_trips(spark):
         json_codec.encode_events(df).selectExpr("0L AS msg_seq", "value AS body"), keep=())
     assert sorted(tuple(r[c] for c in EVENT_COLUMNS) for r in decoded.collect()) == sorted(
         tuple(r[c] for c in EVENT_COLUMNS) for r in df.collect())
+
+
+def test_bodies_that_are_not_exactly_one_object_are_kept(spark):
+    # Made-up broken bodies.
+    bodies = ['{"event_id":"a\tb"}', '{"event_id":"a"} x', '{"event_id":"a"}{"event_id":"b"}', "{'event_id':'a'}",
+              '{"event_id":"a"},{"event_id":"b"}', '[{"event_id":"a"}]', ""]
+    rows = json_codec.decode(spark.createDataFrame(list(enumerate(bodies)), "msg_seq long, body string")).collect()
+    assert [(r.event_id, r.corrupt_record) for r in sorted(rows, key=lambda r: r.msg_seq)] == [(None, body) for body in bodies]
+
+
+def test_a_time_followed_by_a_newline_is_no_time(spark):
+    times = spark.createDataFrame([("2026-09-01T10:00:00Z",), ("2026-09-01T10:00:00Z\n",)], "event_time string")
+    assert [r[0] is None for r in times.select(parse_event_time("event_time")).collect()] == [False, True]
