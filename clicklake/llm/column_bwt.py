@@ -61,7 +61,7 @@ def pieces(texts: Sequence[bytes], window: int) -> Pieces:
     first = np.flatnonzero(np.cumsum(inside[:-1]))
     anchor = best[first]
     new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (first[1:] != first[:-1] + 1)][:len(first)])
-    last = np.append(new[1:], len(first)) - 1
+    last = np.append(new[1:], len(first))[:len(new)] - 1
     return Pieces(np.frombuffer(joined, np.uint8), first[new], first[last] + window, anchor[new], hashes[anchor[new]],
                   np.searchsorted(begins, first[new], "right") - 1)
 
