@@ -2,28 +2,27 @@
 
 ``first_deliveries`` keeps, per ``event_id``, the first valid copy by ingest
 time and drops later copies that arrive within the horizon (24 hours) of the
-kept one; a copy arriving after the horizon starts a new kept copy.  The state
-per key is one timestamp, removed by an event-time timeout once the ingest-time
-watermark passes the horizon, so state stays bounded by the keys seen in the
-last 24 hours.  Rows are packed into one JSON text for the stateful step, so
-every type crosses the Python boundary unchanged.
-
-``hourly_event_counts`` counts valid events per UTC event hour and kind.  An
-event counts only when it reaches ingest at most three hours after it happened.
-A repeat is a second delivery of the same ``event_id`` at the same event time
-and counts once; unrelated events that share a malformed id (such as an empty
-one) at other times each count.  Deduplication state is evicted by the
-watermark, and each hour is emitted once the event-time watermark (three
-hours) has passed its end.
+kept one; a copy arriving after the horizon starts a new kept copy.  Ids are
+dealt into buckets by hash, and the state of a bucket holds the ids kept within
+the horizon.  So a micro-batch costs one Python call per bucket rather than one
+per id.  Rows are packed into one JSON text for the stateful step, so every type
+crosses the Python boundary unchanged.
+
+``hourly_event_counts`` counts these first deliveries per UTC event hour and
+kind.  An event counts only when it reaches ingest at most three hours after it
+happened.  The watermark (three hours) follows the earlier of event and ingest
+time, so an event dated in the future closes no hour early; it is emitted as its
+own part of its hour, and ``read_hourly_counts`` adds the parts up.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -35,7 +34,8 @@ from clicklake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 HORIZON_HOURS = 24
 _PACKED = StructType([StructField("event_id", StringType()), StructField("ingest_time", TimestampType()),
                       StructField("payload", StringType()), StructField("ingest_us", LongType())])
-_STATE = StructType([StructField("kept_us", LongType())])
+_STATE = StructType([StructField("kept", StringType())])
+_COUNTS = "hour_start timestamp, event_type string, events bigint"
 
 
 def _keep_first_copies(horizon_us: int):
@@ -43,45 +43,43 @@ def _keep_first_copies(horizon_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        times = rows["ingest_us"].to_numpy()
-        kept_us = int(state.get[0]) if state.exists else None
-        if len(times) == 1:
-            t = int(times[0])
-            chosen = [0] if kept_us is None or t > kept_us + horizon_us else []
-            if chosen:
-                kept_us = t
-        else:
-            chosen = []
-            for i in np.argsort(times, kind="stable").tolist():
-                t = int(times[i])
-                if kept_us is None or t > kept_us + horizon_us:
-                    kept_us = t
-                    chosen.append(i)
-        state.update((kept_us,))
-        state.setTimeoutTimestamp(max((kept_us + horizon_us) // 1000, state.getCurrentWatermarkMs() + 1))
-        if len(chosen) == len(rows):
-            yield rows
-        elif chosen:
-            yield rows.iloc[chosen]
+        rows = pd.concat(list(batches), ignore_index=True)
+        ids, times = rows["event_id"].tolist(), rows["ingest_us"].tolist()
+        kept = json.loads(state.get[0]) if state.exists else {}
+        chosen = []
+        for i in np.argsort(times, kind="stable").tolist():
+            last = kept.get(ids[i])
+            if last is None or times[i] > last + horizon_us:
+                kept[ids[i]] = times[i]
+                chosen.append(i)
+        watermark_ms = state.getCurrentWatermarkMs()
+        newest = max(kept.values())
+        kept = {event_id: t for event_id, t in kept.items() if t == newest or t + horizon_us >= watermark_ms * 1000}
+        state.update((json.dumps(kept),))
+        state.setTimeoutTimestamp(max((newest + horizon_us) // 1000, watermark_ms) + 1)
+        if chosen:
+            yield rows.iloc[chosen][_PACKED.names]
     return keep
 
 
-def first_deliveries(bronze: DataFrame, horizon_hours: int = HORIZON_HOURS, watermark: str = "1 hour") -> DataFrame:
+def first_deliveries(bronze: DataFrame, horizon_hours: int = HORIZON_HOURS, watermark: str = "1 hour",
+                     buckets: int = 512) -> DataFrame:
     """Valid bronze rows with repeated deliveries of an event within ``horizon_hours`` removed.
 
-    ``bronze`` must be a streaming DataFrame read in ingest-time order; each key's
-    rows within a micro-batch are bounded by the batch size.  Output: the 22
-    fields, ``ingest_time``, ``event_time_ts`` and the UTC ``event_date``/``event_hour``.
+    ``bronze`` must be a streaming DataFrame read in ingest-time order; a bucket's
+    rows within a micro-batch are bounded by the batch size.  Choose ``buckets`` so
+    that each holds some ten thousand ids a day; a checkpoint is tied to its number.
+    Output: the 22 fields, ``ingest_time``, ``event_time_ts`` and the UTC
+    ``event_date``/``event_hour``.
     """
     valid = valid_events(bronze)
     packed = valid.select(
         "event_id", "ingest_time",
         F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"}).alias("payload"),
         F.unix_micros("ingest_time").alias("ingest_us"),
+        F.pmod(F.xxhash64("event_id"), F.lit(int(buckets))).alias("bucket"),
     ).withWatermark("ingest_time", watermark)
-    kept = packed.groupBy("event_id").applyInPandasWithState(
+    kept = packed.groupBy("bucket").applyInPandasWithState(
         _keep_first_copies(int(horizon_hours) * 3600 * 1_000_000), _PACKED, _STATE, "append",
         GroupStateTimeout.EventTimeTimeout,
     )
@@ -92,19 +90,26 @@ def first_deliveries(bronze: DataFrame, horizon_hours: int = HORIZON_HOURS, wate
     return with_event_partitions(rows.withColumn("event_time_ts", parse_event_time("event_time")))
 
 
-def hourly_event_counts(bronze: DataFrame, lateness_hours: int = 3) -> DataFrame:
-    """Per UTC event hour and kind, the valid events that reached ingest within ``lateness_hours``.
+def hourly_event_counts(silver: DataFrame, lateness_hours: int = 3) -> DataFrame:
+    """Per UTC event hour and kind, the events that reached ingest within ``lateness_hours``.
 
-    In append mode each hour is emitted once the event-time watermark passes it.
+    ``silver`` holds first deliveries, read as a stream in ingest-time order.  In append
+    mode each hour is emitted once the watermark passes it.  Events ingested before they
+    claim to have happened form rows of their own, one per hour in which they arrived.
     """
     lateness = F.make_dt_interval(F.lit(0), F.lit(int(lateness_hours)))
-    valid = valid_events(bronze).select("event_id", "event_type", "event_time_ts", "ingest_time")
-    on_time = valid.where(F.col("ingest_time") - F.col("event_time_ts") <= lateness)
-    unique = (on_time.withWatermark("event_time_ts", f"{int(lateness_hours)} hours")
-              .dropDuplicates(["event_id", "event_time_ts"]))
-    counts = unique.groupBy(F.window("event_time_ts", "1 hour").alias("hour"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"))
-    return counts.select(F.col("hour.start").alias("hour_start"), "event_type", F.col("events").cast("bigint"))
+    on_time = silver.where(F.col("ingest_time") - F.col("event_time_ts") <= lateness).select(
+        "event_type", F.date_trunc("hour", "event_time_ts").alias("hour_start"),
+        F.least("event_time_ts", "ingest_time").alias("seen"))
+    counts = on_time.withWatermark("seen", f"{int(lateness_hours)} hours").groupBy(
+        F.window("seen", "1 hour"), "hour_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
+    return counts.select("hour_start", "event_type", "events")
+
+
+def read_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The counts written so far, one row per event hour and kind."""
+    parts = spark.read.schema(_COUNTS).parquet(out_root)
+    return parts.groupBy("hour_start", "event_type").agg(F.sum("events").alias("events"))
 
 
 def start_silver_dedup(bronze_stream: DataFrame, silver_root: str, checkpoint: str,
@@ -118,10 +123,10 @@ def start_silver_dedup(bronze_stream: DataFrame, silver_root: str, checkpoint: s
     return writer.start()
 
 
-def start_hourly_counts(bronze_stream: DataFrame, out_root: str, checkpoint: str, trigger_seconds: float = 1.0,
+def start_hourly_counts(silver_stream: DataFrame, out_root: str, checkpoint: str, trigger_seconds: float = 1.0,
                         available_now: bool = False):
     """Run ``hourly_event_counts`` continuously, appending each closed hour to ``out_root``."""
-    writer = (hourly_event_counts(bronze_stream).writeStream.format("parquet").outputMode("append")
+    writer = (hourly_event_counts(silver_stream).writeStream.format("parquet").outputMode("append")
               .option("path", out_root).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds")

@@ -60,21 +60,25 @@ def test_first_deliveries_drop_repeats_within_the_horizon(spark, scratch):
 
 
 def test_hourly_counts_leave_out_late_events_and_emit_closed_hours(spark, scratch):
-    landing = f"{scratch}/count-landing"
-    rows = [bronze_row(event_id="a", event_time="2026-09-01T10:05:00Z"),
-            bronze_row(event_id="a", event_time="2026-09-01T10:05:00Z", ingest_time=ts("2026-09-01T10:30:00")),
-            bronze_row(event_id="b", event_time="2026-09-01T10:10:00Z", event_type="search"),
-            bronze_row(event_id="late", event_time="2026-09-01T10:20:00Z", ingest_time=ts("2026-09-01T14:00:00"))]
-    _land(spark, rows, BRONZE_SCHEMA, landing)
-    # A later event moves the watermark past 11:00 so hour 10 closes.
-    _land(spark, [bronze_row(event_id="z", event_time="2026-09-01T20:00:00Z")], BRONZE_SCHEMA, landing)
-    stream = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    landing, schema = f"{scratch}/count-landing", "event_type string, event_time_ts timestamp, ingest_time timestamp"
+
+    def event(at, ingested, kind="product_view"):
+        return {"event_type": kind, "event_time_ts": ts(f"2026-09-{at}"), "ingest_time": ts(f"2026-09-{ingested}")}
+
+    # One event is dated four days ahead of its arrival; one arrives over three hours late.
+    _land(spark, [event("01T10:05:00", "01T10:05:05"), event("01T10:10:00", "01T10:10:05", "search"),
+                  event("05T10:00:00", "01T10:15:00"), event("01T10:20:00", "01T14:00:00")], schema, landing)
+    _land(spark, [event("01T10:30:00", "01T13:00:00")], schema, landing)
+    _land(spark, [event("05T10:20:00", "05T10:20:05")], schema, landing)
+    _land(spark, [event("09T00:00:00", "09T00:00:05")], schema, landing)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
     q = silver.start_hourly_counts(stream, f"{scratch}/counts", f"{scratch}/chk", trigger_seconds=0.1)
     q.processAllAvailable()
-    deadline = time.time() + 20
-    while spark.read.schema("hour_start timestamp, event_type string, events bigint").parquet(
-            f"{scratch}/counts").count() < 2 and time.time() < deadline:
+    day1, day5 = dt.datetime(2026, 9, 1, 10), dt.datetime(2026, 9, 5, 10)
+    expected = {(day1, "product_view"): 2, (day1, "search"): 1, (day5, "product_view"): 2}
+    got, deadline = {}, time.time() + 60
+    while got != expected and time.time() < deadline:
         time.sleep(0.2)
+        got = {(r.hour_start, r.event_type): r.events for r in silver.read_hourly_counts(spark, f"{scratch}/counts").collect()}
     q.stop()
-    got = {(r.hour_start, r.event_type): r.events for r in spark.read.parquet(f"{scratch}/counts").collect()}
-    assert got == {(dt.datetime(2026, 9, 1, 10), "product_view"): 1, (dt.datetime(2026, 9, 1, 10), "search"): 1}
+    assert got == expected
