@@ -63,7 +63,7 @@ def _keep_first_copies(horizon_us: int):
 
 
 def first_deliveries(bronze: DataFrame, horizon_hours: int = HORIZON_HOURS, watermark: str = "1 hour",
-                     buckets: int = 512) -> DataFrame:
+                     buckets: int = 64) -> DataFrame:
     """Valid bronze rows with repeated deliveries of an event within ``horizon_hours`` removed.
 
     ``bronze`` must be a streaming DataFrame read in ingest-time order; a bucket's
@@ -113,11 +113,15 @@ def read_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_silver_dedup(bronze_stream: DataFrame, silver_root: str, checkpoint: str,
-                       trigger_seconds: float = 1.0, available_now: bool = False):
-    """Run ``first_deliveries`` continuously, appending to silver by event date and hour."""
+                       trigger_seconds: float = 1.0, available_now: bool = False,
+                       partition_by: tuple[str, ...] = ("event_date", "event_hour")):
+    """Run ``first_deliveries`` continuously, appending to silver by event date and hour.
+
+    An empty ``partition_by`` writes a few files per micro-batch, for streams that read them on.
+    """
     writer = (first_deliveries(bronze_stream).writeStream.format("parquet").outputMode("append")
               .option("path", silver_root).option("checkpointLocation", checkpoint)
-              .partitionBy("event_date", "event_hour"))
+              .partitionBy(*partition_by))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds")
     return writer.start()
