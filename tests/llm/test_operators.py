@@ -93,6 +93,30 @@ def test_near_duplicates_equal_comparing_all_pairs(documents, empty):
     assert lsh_forest.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [100, 1024])
+def test_near_duplicates_in_a_crowd_of_similar_texts(spark, block):
+    """Pairs over the limit are found among many texts that are nearly as alike but under it."""
+    draw, base = random.Random(7), [f"w{i}" for i in range(300)]
+
+    def changed(words: list[str], places: int, name: str) -> list[str]:
+        at = set(draw.sample(range(len(words)), places))
+        return [f"{name}x{i}" if i in at else word for i, word in enumerate(words)]
+
+    crowd = [changed(base, 5, f"c{i}") for i in range(300)]
+    texts = [*crowd, *(changed(words, 5, f"d{i}") for i, words in enumerate(crowd[:60]))]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in texts]
+    expected = list(range(len(texts)))
+    for i, own in enumerate(sets):
+        for j in range(i):
+            if 100 * len(own & sets[j]) >= 80 * len(own | sets[j]) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    assert 10 < len(texts) - len(set(expected)) < 300
+    found = {r.doc_id: r.component_id for r in lsh_forest.near_duplicates(table, block=block).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 5), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in components.components(links).collect()}
