@@ -194,7 +194,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, trees: int = 16, min_depth: int = 3,
-                    least_alike: float = 0.62, reach: int = 32, partners: int = 6, block: int = 1024) -> DataFrame:
+                    least_alike: float = 0.55, reach: int = 32, partners: int = 6, block: int = 1024) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
     Takes ``doc_id`` and ``text`` and ignores other columns.  Texts are compared in lower case
@@ -206,8 +206,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tre
     Texts with equal shingle sets form one class and take part once.  Every class is first linked
     to its ``partners`` most alike neighbours within ``reach`` places, which brings large groups
     together cheaply.  Then every two classes that share a region and are still apart are
-    compared, ``block`` by ``block``, however many there are.  With 16 trees of depth 3, a pair at
-    the limit of 80 percent shares a region of some tree with a probability over 0.9999.
+    compared, ``block`` by ``block``, however many there are.  With
+    16 trees of depth 3, a pair at the limit of 80 percent shares no region with a probability of
+    0.00001, and looks too different by its signature (``least_alike``) with one of 0.000004; it
+    is compared with a probability over 0.9999.
     """
     signed = stored(_signatures(documents, words), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]

@@ -117,6 +117,14 @@ def test_near_duplicates_in_a_crowd_of_similar_texts(spark, block):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_near_duplicates_with_unlike_signatures(spark):
+    """Two texts that share 81 percent of their runs, but only 39 of 64 signature values."""
+    one = [f"s7325w{i}" for i in range(100)]
+    other = [{30: "x", 60: "y"}.get(i, word) for i, word in enumerate(one)]
+    table = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(other))], "doc_id long, text string")
+    assert {r.component_id for r in lsh_forest.near_duplicates(table).collect()} == {1}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 5), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in components.components(links).collect()}
