@@ -49,12 +49,20 @@ def _patterns(text: bytes) -> np.ndarray:
     return _PATTERNS[[b"!!" in text, b"***" in text, 2 * capitals > len(text)]]
 
 
+def _all_features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The word beginnings and patterns of several texts, and the text each is from."""
+    found, text = _stems(texts)
+    patterns = [_patterns(t) for t in texts]
+    owners = np.repeat(np.arange(len(texts)), [len(p) for p in patterns])
+    return np.concatenate([found, *patterns]), np.concatenate([text, owners])
+
+
 def features(texts: Sequence[bytes]) -> list[np.ndarray]:
     """The sorted distinct features of each text: word beginnings and patterns."""
-    found, text = _stems(texts)
+    found, text = _all_features(texts)
     order = np.argsort(text, kind="stable")
     cuts = np.searchsorted(text[order], np.arange(len(texts) + 1))
-    return [distinct(np.r_[found[order[a:b]], _patterns(t)]) for a, b, t in zip(cuts[:-1], cuts[1:], texts)]
+    return [distinct(found[order[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 10) -> np.ndarray:
@@ -94,7 +102,7 @@ class ToxicityModel:
         """The probability that each whole text is toxic."""
         total = np.full(len(texts), self.bias)
         for a, b in slices(texts, 1 << 20):
-            found, text = _stems(texts[a:b])
+            found, text = _all_features(texts[a:b])
             at = np.flatnonzero(contained(found, self.features))
             place = np.searchsorted(self.features, found[at]).astype(np.uint64)
             pairs = distinct(text[at].astype(np.uint64) * np.uint64(len(self.features) + 1) + place)

@@ -215,6 +215,16 @@ def test_toxicity_on_texts_not_seen(spark):
     assert toxicity.train(table.limit(0)).scores([b"idiot"])[0] < 0.3
 
 
+def test_toxicity_scores_weigh_every_feature():
+    # Invented texts: plain, repeated exclamation marks, masked letters, capitals, all of them, and none.
+    texts = [b"you are here", b"go away!!", b"what a f***", b"GO AWAY NOW", b"WHAT A F***!!", b""]
+    held = toxicity.features(texts)
+    known = np.unique(np.concatenate(held))
+    model = toxicity.ToxicityModel(known, np.random.default_rng(1).normal(size=len(known)), -0.5)
+    total = [model.weights[np.isin(known, found)].sum() + model.bias for found in held]
+    assert np.allclose(model.scores(texts), 1 / (1 + np.exp(-np.array(total))))
+
+
 def test_shards_hold_every_row_once(documents, empty):
     for bucket_bytes in (3000, 16 << 20):
         found = shuffle_sharding.shuffled_shards(documents, "doc_id", "text", 4, bucket_bytes=bucket_bytes).toPandas()
