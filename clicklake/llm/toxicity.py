@@ -114,14 +114,17 @@ class ToxicityModel:
 def train(labelled: DataFrame, sample_rows: int = 8000, voters: int = 96, terms: int = 768) -> ToxicityModel:
     """Fit the model on ``text`` and ``toxic`` (0 or 1); null texts count as empty, null labels are left out.
 
-    Training uses at most ``sample_rows`` rows, those whose texts hash lowest.  The labels
+    Training uses at most ``sample_rows`` different pairs of text and label, those whose texts
+    hash lowest; copies count once, so that none of them takes another text's place.  The labels
     choose the lexicon: up to ``voters`` word beginnings found almost only in toxic texts, and
     more often there than chance allows among so many, and the ``terms`` that the classifier
     may use.  Voters that are wrong more often than right are left out.  Without toxic rows every text gets a low score.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     sample = labelled.where("toxic is not null").select(text.alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = sample.orderBy(F.xxhash64("text"), "toxic").limit(sample_rows)
+    hashed = sample.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash", "toxic").distinct().orderBy("hash", "toxic").limit(sample_rows).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash", "toxic").limit(sample_rows).drop("hash")
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

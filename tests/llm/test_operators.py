@@ -215,6 +215,16 @@ def test_toxicity_on_texts_not_seen(spark):
     assert toxicity.train(table.limit(0)).scores([b"idiot"])[0] < 0.3
 
 
+def test_toxicity_learns_from_each_text_once(spark):
+    # Invented texts; every toxic one holds an insult.
+    rows = [(" ".join([*_words(i, 20), "idiot" if i % 4 == 0 else "friend"]), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "text string, toxic int")
+    copied = table.orderBy(F.xxhash64(F.col("text").cast("binary"))).limit(1).crossJoin(spark.range(300)).drop("id")
+    once, often = (toxicity.train(t, sample_rows=150) for t in (table, table.unionAll(copied)))
+    assert len(once.features) and np.array_equal(once.features, often.features)
+    assert np.allclose(once.weights, often.weights)
+
+
 def test_toxicity_scores_weigh_every_feature():
     # Invented texts: plain, repeated exclamation marks, masked letters, capitals, all of them, and none.
     texts = [b"you are here", b"go away!!", b"what a f***", b"GO AWAY NOW", b"WHAT A F***!!", b""]
