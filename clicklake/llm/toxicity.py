@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clicklake.llm.arrays import Words, distinct, mix, slices
 from clicklake.llm.shelves import contained
+from clicklake.llm.storage import stored
 
 #: English insults that vote without having been learned.
 INSULTS = (
@@ -111,6 +112,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> DataFrame:
+    """``text`` and ``toxic`` of the labelled documents that ``train`` learns from, stored.
+
+    Only ids and hashes of texts are joined with ``labels`` (``doc_id`` and ``toxic``); of the texts
+    themselves at most ``sample_rows`` are fetched, one for each different text and label.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = documents.select("doc_id", F.xxhash64(text).alias("hash")).join(known, "doc_id").groupBy("hash", "toxic").agg(
+        F.min("doc_id").alias("doc_id")).orderBy("hash", "toxic").limit(sample_rows)
+    return stored(documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").select(
+        "text", "toxic"), "labelled")
+
+
 def train(labelled: DataFrame, sample_rows: int = 8000, voters: int = 96, terms: int = 768) -> ToxicityModel:
     """Fit the model on ``text`` and ``toxic`` (0 or 1); null texts count as empty, null labels are left out.
 
