@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake.llm import (
-    chunk_encoding, column_bwt, lsh_forest, one_permutation, packing, recompression, shuffle_sharding, toxicity,
-    vector_files, warc,
+    chunk_encoding, column_bwt, fill_in_middle, lsh_forest, main_text, one_permutation, packing, recompression,
+    shuffle_sharding, toxicity, vector_files, warc,
 )
 from clicklake.llm.storage import stored
 from clicklake.session import fresh_folder
@@ -87,7 +87,7 @@ def _held_out(doc_id: str) -> Column:
 def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
     """A model trained on the labelled documents outside the held-out quarter."""
     labels = _table(spark, folder, "labels").where(~_held_out("doc_id")).select("doc_id", "toxic")
-    return toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(toxicity.labelled_sample(documents, labels))
 
 
 def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
@@ -145,3 +145,15 @@ def archived_pages(spark: SparkSession, folder: str, least_bytes: int = 1000) ->
         number("record_id").alias("page_id"), F.coalesce(F.octet_length("payload"), "payload_length").cast("long").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return main_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at two line ends with its middle moved last, and a digest of the text restored from that."""
+    made = fill_in_middle.transform(_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
