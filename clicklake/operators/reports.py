@@ -3,7 +3,8 @@
 Windowed reports keep rows dated on or after ``as_of - days`` with no upper
 bound.  ``as_of`` may be a date, an ISO date string or a Column; ``None`` means
 the latest event date in the input, computed inside the same plan as a scalar
-subquery, so reports over a historical extract are not empty.  Rates are
+subquery, so reports over a historical extract are not empty.  Reports that take
+a dimension work without it on rows that carry its attributes, as gold facts do.  Rates are
 ``100 * a / b`` rounded half-up to 2 places and null on a zero denominator;
 money stays decimal until the final rounding.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clicklake.functions.numeric import mean_as_double, percent_rate, rounded_mean
 from clicklake.operators.dimensions import product_attributes, user_attributes
+from clicklake.operators.views import activity
 
 MONEY_SUM = "decimal(22,2)"
 
@@ -78,49 +80,50 @@ def daily_revenue(purchases: DataFrame, as_of=None, days: int = 90) -> DataFrame
     ).orderBy(F.col("event_date").desc())
 
 
-def top_products(purchases: DataFrame, products: DataFrame, as_of=None, days: int = 30, k: int = 10) -> DataFrame:
+def top_products(purchases: DataFrame, products: DataFrame | None, as_of=None, days: int = 30, k: int = 10) -> DataFrame:
     """The ``k`` products with most revenue; purchases without a product compete as one null group.
 
     The top-k runs on per-product totals before the catalogue join, so the join
-    sees only ``k`` rows.
+    sees only ``k`` rows.  Without ``products``, a product's latest purchase tells its attributes.
     """
     recent = trailing_window(purchases, as_of, days)
+    known = ["product_category", "product_brand"]
+    latest = F.max_by(F.struct(*known), F.struct("purchase_timestamp", "purchase_event_id")).alias("_known") if products is None else None
     agg = recent.groupBy("product_id").agg(
+        *([latest] if products is None else []),
         F.count(F.lit(1)).alias("purchase_count"),
         F.sum("purchase_amount").alias("total_revenue"),
         F.count("purchase_amount").alias("_amounts"),
     )
     top = agg.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()).limit(int(k))
-    attrs = product_attributes(products, ["product_category", "product_brand"])
-    return top.join(attrs, on="product_id", how="left").select(
+    told = top.select("*", "_known.*") if products is None else top.join(product_attributes(products, known), "product_id", "left")
+    return told.select(
         "product_id", "product_category", "product_brand", F.col("purchase_count").cast("bigint"),
         F.col("total_revenue").cast(MONEY_SUM),
         mean_as_double("total_revenue", "_amounts").alias("avg_order_value"),
     ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
-def _per_user(events: DataFrame) -> DataFrame:
-    kind = F.col("event_type")
-    return events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        (F.count_if(kind == "product_view") > 0).alias("viewed"),
-        (F.count_if(kind == "add_to_cart") > 0).alias("carted"),
-        (F.count_if(kind == "purchase") > 0).alias("purchased"),
-        F.sum(F.when(kind == "purchase", F.col("amount"))).alias("revenue"),
+def _users_by_channel(events: DataFrame, users: DataFrame | None) -> DataFrame:
+    """One row per user and signup channel with the user's activity."""
+    own = ["user_signup_channel"] if users is None else []
+    rows = activity(events, *own).groupBy("user_id", *own).agg(
+        F.sum("events").alias("events"),
+        (F.sum("views") > 0).alias("viewed"),
+        (F.sum("carts") > 0).alias("carted"),
+        (F.sum("purchases") > 0).alias("purchased"),
+        F.sum("revenue").alias("revenue"),
     )
+    return rows if users is None else rows.join(user_attributes(users, ["user_signup_channel"]), on="user_id", how="left")
 
 
-def _with_channel(per_user: DataFrame, users: DataFrame) -> DataFrame:
-    return per_user.join(user_attributes(users, ["user_signup_channel"]), on="user_id", how="left")
-
-
-def channel_funnel(events: DataFrame, users: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+def channel_funnel(events: DataFrame, users: DataFrame | None, as_of=None, days: int = 30) -> DataFrame:
     """Distinct users who viewed, carted and bought, per signup channel; steps are independent sets.
 
     Events collapse to one row per user before the user join, so distinct user
     counts become plain conditional counts.
     """
-    users_rows = _with_channel(_per_user(trailing_window(events, as_of, days)), users)
+    users_rows = _users_by_channel(trailing_window(events, as_of, days), users)
     has_user = F.col("user_id").isNotNull()
     agg = users_rows.groupBy("user_signup_channel").agg(
         F.count("user_id").alias("unique_users"),
@@ -136,9 +139,9 @@ def channel_funnel(events: DataFrame, users: DataFrame, as_of=None, days: int =
     ).orderBy(F.col("unique_users").desc())
 
 
-def channel_efficiency(events: DataFrame, users: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+def channel_efficiency(events: DataFrame, users: DataFrame | None, as_of=None, days: int = 30) -> DataFrame:
     """Per signup channel: events, users, buyers, user conversion, revenue and revenue per buyer."""
-    users_rows = _with_channel(_per_user(trailing_window(events, as_of, days)), users)
+    users_rows = _users_by_channel(trailing_window(events, as_of, days), users)
     has_user = F.col("user_id").isNotNull()
     agg = users_rows.groupBy("user_signup_channel").agg(
         F.sum("events").alias("total_events"),
@@ -276,14 +279,12 @@ def channel_daily(channel_perf: DataFrame, as_of=None, days: int = 30) -> DataFr
 
 def device_performance(events: DataFrame) -> DataFrame:
     """All-time events, users, sessions, buyers, conversion and revenue per recorded device type."""
-    kind = F.col("event_type")
-    agg = events.groupBy("device_type").agg(
-        F.count(F.lit(1)).alias("event_count"),
+    agg = activity(events, "device_type").groupBy("device_type").agg(
+        F.sum("events").alias("event_count"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("session_count"),
-        F.count_distinct(F.when(kind == "purchase", F.col("user_id"))).alias("purchasers"),
-        F.coalesce(F.sum(F.when(kind == "purchase", F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias(
-            "total_revenue"),
+        F.count_distinct(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("purchasers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
     )
     return agg.select(
         "device_type", F.col("event_count").cast("bigint"), F.col("unique_users").cast("bigint"),
@@ -294,15 +295,13 @@ def device_performance(events: DataFrame) -> DataFrame:
 
 def geo_performance(events: DataFrame) -> DataFrame:
     """All-time activity, distinct orders and revenue per event country (as recorded; nulls left out)."""
-    kind = F.col("event_type")
-    agg = events.where(F.col("country").isNotNull()).groupBy("country").agg(
-        F.count(F.lit(1)).alias("total_events"),
+    agg = activity(events.where(F.col("country").isNotNull()), "country").groupBy("country").agg(
+        F.sum("events").alias("total_events"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("session_count"),
-        F.coalesce(F.sum(F.when(kind == "purchase", F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias(
-            "total_revenue"),
-        F.count_distinct(F.when(kind == "purchase", F.col("order_id"))).alias("purchase_count"),
-        F.count_distinct(F.when(kind == "purchase", F.col("user_id"))).alias("_buyers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
+        F.count_distinct("order_id").alias("purchase_count"),
+        F.count_distinct(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("_buyers"),
     )
     return agg.select(
         "country", F.col("total_events").cast("bigint"), F.col("unique_users").cast("bigint"),

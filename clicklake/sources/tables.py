@@ -49,3 +49,8 @@ def incoming_users(spark: SparkSession, root: str) -> DataFrame:
 
 def incoming_products(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "incoming_products")
+
+
+def gold_facts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A published gold table, stored beside the source tables as ``gold_<name>``."""
+    return read_table(spark, root, f"gold_{name}")
