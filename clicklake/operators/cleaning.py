@@ -78,13 +78,13 @@ def quarantine_reasons_daily(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("event_id").alias("distinct_event_ids"))
 
 
-def earliest_delivery(df: DataFrame, key: str = "event_id", order: str = "ingest_time") -> DataFrame:
-    """One row per ``key``: the one with the smallest ``order`` value.
+def earliest_delivery(df: DataFrame, key: str = "event_id", *order: str) -> DataFrame:
+    """One row per ``key``: the first by the columns in ``order`` (default: ``ingest_time``).
 
-    Rows tied on both are copies, so any of them may be kept.  Spark plans this
+    Rows tied on them are copies, so any of them may be kept.  Spark plans this
     as a partial top-1 per key before the shuffle and a final one after it.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order or ("ingest_time",)])
     return df.withColumn("_delivery_rank", F.row_number().over(w)).where("_delivery_rank = 1").drop("_delivery_rank")
 
 

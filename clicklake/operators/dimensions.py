@@ -76,7 +76,7 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, key: str, order:
     Existing rows always win a key conflict; loading the same batch twice adds
     nothing the second time.  The result has the columns of ``existing``.
     """
-    first = earliest_delivery(incoming, key=key, order=order)
+    first = earliest_delivery(incoming, key, order)
     new_rows = first.join(existing.select(key), on=key, how="left_anti")
     return new_rows.select(*existing.columns)
 

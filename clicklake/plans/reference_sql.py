@@ -586,6 +586,64 @@ UNION ALL SELECT 'analytics.facts_user_sessions_hourly', count(*)::BIGINT FROM (
     FROM session_events)
 UNION ALL SELECT 'analytics.facts_user_sessions', count(*)::BIGINT FROM sessions"""
 
+RELATED_PRODUCTS_SQL = """WITH held AS (
+    SELECT DISTINCT session_id, product_id FROM silver_events WHERE session_id IS NOT NULL AND product_id IS NOT NULL
+),
+sizes AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id, b.product_id AS related, count(*) AS shared
+    FROM held a JOIN held b ON a.session_id = b.session_id AND a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY shared DESC, related) AS INTEGER) AS position,
+       related AS related_product_id, shared AS shared_sessions, n AS product_sessions,
+       ((20000 * shared + n) // (2 * n)) / 10000.0 AS session_share
+FROM pairs JOIN sizes USING (product_id) QUALIFY position <= 10"""
+
+PURCHASE_PRODUCT_ATTRIBUTION_SQL = f"""WITH {_DISTINCT},
+credited AS (
+    SELECT d.*, (SELECT max({{'t': s.event_time_ts, 'e': s.event_id, 'p': s.product_id}}) FROM distinct_events s
+                 WHERE s.session_id = d.session_id AND s.event_time_ts <= d.event_time_ts AND s.product_id IS NOT NULL
+                   AND s.event_type = 'add_to_cart').p AS cart,
+           (SELECT max({{'t': s.event_time_ts, 'e': s.event_id, 'p': s.product_id}}) FROM distinct_events s
+            WHERE s.session_id = d.session_id AND s.event_time_ts <= d.event_time_ts AND s.product_id IS NOT NULL
+              AND s.event_type = 'product_view').p AS viewed
+    FROM distinct_events d WHERE event_type = 'purchase'
+)
+SELECT event_id AS purchase_event_id, event_date, session_id, coalesce(c.product_id, cart, viewed) AS attributed_product_id,
+       CASE WHEN c.product_id IS NOT NULL THEN 'purchase' WHEN cart IS NOT NULL THEN 'cart' WHEN viewed IS NOT NULL THEN 'view'
+            ELSE 'none' END AS source,
+       p.category AS product_category, p.brand AS product_brand, amount_dec AS purchase_amount
+FROM credited c LEFT JOIN app_products p ON p.product_id = coalesce(c.product_id, cart, viewed)"""
+
+SEARCH_PERFORMANCE_SQL = f"""WITH {_DISTINCT},
+searches AS (
+    SELECT nullif(regexp_replace(lower(search_term), '^[\\s\\x0b\\x{{85}}\\p{{Z}}]+|[\\s\\x0b\\x{{85}}\\p{{Z}}]+$', '', 'g'), '') AS phrase, user_id,
+           results_count, EXISTS (SELECT 1 FROM distinct_events s WHERE s.session_id = d.session_id AND s.event_type = 'add_to_cart'
+                                  AND s.event_time_ts > d.event_time_ts) AS carted,
+           EXISTS (SELECT 1 FROM distinct_events s WHERE s.session_id = d.session_id AND s.event_type = 'purchase'
+                   AND s.event_time_ts > d.event_time_ts) AS bought
+    FROM distinct_events d WHERE event_type = 'search'
+)
+SELECT phrase, count(*) AS searches, count(DISTINCT user_id) AS users, count_if(results_count = 0)::BIGINT AS zero_result_searches,
+       count_if(carted)::BIGINT AS led_to_cart, count_if(bought)::BIGINT AS led_to_purchase,
+       {_rate('count_if(bought)', 'count(*)')} AS purchase_rate
+FROM searches GROUP BY phrase"""
+
+SIGNUP_COHORT_RETENTION_SQL = f"""WITH {_DISTINCT},
+cohorts AS (SELECT user_id, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS cohort_month FROM app_users),
+sizes AS (SELECT cohort_month, count(*) AS n FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, event_date) AS INTEGER) AS months_since_signup, any_value(n) AS cohort_users,
+       count(DISTINCT user_id) AS active_users, count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END) AS buyers,
+       CAST(coalesce(sum(CASE WHEN event_type = 'purchase' THEN amount_dec END), 0) AS DECIMAL(22, 2)) AS revenue,
+       {_rate('count(DISTINCT user_id)', 'any_value(n)')} AS retention_rate
+FROM distinct_events JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
+
+LATE_EVENT_REFRESH_SQL = f"""WITH {_BRONZE_PARSED}
+SELECT {_FIELDS}, ingest_time, event_time_ts, {_utc_date('event_time_ts')} AS event_date,
+       {_utc_hour('event_time_ts')} AS event_hour
+FROM (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_date, ingest_time, event_time_ts) = 1)
+WHERE event_date = DATE '2026-11-23'"""
+
 # Query name -> reference SQL.
 QUERIES: dict[str, str] = {
     "valid_events": VALID_EVENTS_SQL,
@@ -633,4 +691,9 @@ QUERIES: dict[str, str] = {
     "gold_hour_job": GOLD_HOUR_JOB_SQL,
     "day_backfill": DAY_BACKFILL_SQL,
     "gold_catalog_register": GOLD_CATALOG_REGISTER_SQL,
+    "related_products": RELATED_PRODUCTS_SQL,
+    "purchase_product_attribution": PURCHASE_PRODUCT_ATTRIBUTION_SQL,
+    "search_performance": SEARCH_PERFORMANCE_SQL,
+    "signup_cohort_retention": SIGNUP_COHORT_RETENTION_SQL,
+    "late_event_refresh": LATE_EVENT_REFRESH_SQL,
 }

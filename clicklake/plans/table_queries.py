@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.operators import cleaning, dimensions, facts, reports, views
-from clicklake.plans import jobs
+from clicklake.operators import cleaning, dimensions, facts, journeys, reports, views
+from clicklake.plans import jobs, late_events
 from clicklake.schemas import BRONZE_COLUMNS, EVENT_COLUMNS
 from clicklake.session import checkpoint_root, configure, fresh_folder
 from clicklake.sources import json_codec, lake, tables
@@ -348,6 +348,29 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_active_users(_silver(spark, root), cleaning.earliest_delivery(_silver(spark, root)))
 
 
+# --- sessions and cohorts -----------------------------------------------------------------------
+
+def related_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others that most often share a session with it, for recommendations."""
+    return journeys.related_products(_silver(spark, root), k)
+
+
+def purchase_product_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase with its product, or the one its session last put in the cart or viewed."""
+    return journeys.purchase_attribution(facts.measured_events(_silver(spark, root)), tables.app_products(spark, root))
+
+
+def search_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per search phrase how often it is used, finds nothing, and is followed by a cart add or purchase."""
+    return journeys.search_performance(facts.distinct_events(_silver(spark, root)))
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Activity, buyers and revenue of each monthly signup cohort by months since signup."""
+    activity = journeys.monthly_user_activity(facts.measured_events(_silver(spark, root)))
+    return journeys.signup_cohorts(activity, tables.app_users(spark, root))
+
+
 # --- seeding ------------------------------------------------------------------------------------
 
 def user_dimension_seed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -417,6 +440,12 @@ def day_backfill(spark: SparkSession, root: str, start=None, end=None, lake_root
                              f"{base}/silver", f"{base}/gold", start, end)
 
 
+def late_event_refresh(spark: SparkSession, root: str, date="2026-11-23", lake_root: str | None = None) -> DataFrame:
+    """Take in one ingest day of bronze, however late its events are, and rebuild gold of every day it touches."""
+    out = lake_root or fresh_folder(spark, "lake")
+    return late_events.refresh(spark, _bronze(spark, root), tables.app_users(spark, root), tables.app_products(spark, root), out, date)
+
+
 def gold_catalog_register(spark: SparkSession, root: str, gold_root: str | None = None,
                           database: str = "analytics") -> DataFrame:
     """Build gold from all of silver, register it in the SQL catalog and count rows through the catalog."""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicklake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from clicklake.session import fresh_folder
 
 GOLD_TABLES = ("facts_events", "facts_purchases", "facts_user_sessions_hourly", "facts_user_sessions")
 HOURLY = ("event_date", "event_hour")
@@ -55,6 +56,16 @@ def _spread_small_writes(spark: SparkSession):
             spark.conf.set(key, previous)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    Later steps then neither compute it again nor depend on what it was computed from.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + list(parts))
 
