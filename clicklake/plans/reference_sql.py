@@ -9,8 +9,8 @@ to the last digit; times are taken in UTC explicitly.
 
 from __future__ import annotations
 
-# Accepted event_time shape: date, 'T', time with seconds, optional fraction, Z or +/-HH:MM.
-_ISO = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})'"
+# Accepted event_time shape: date, 'T', time with optional seconds and fraction, Z or +/-HH:MM.
+_ISO = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})'"
 _KINDS = "('product_view', 'add_to_cart', 'purchase', 'search')"
 _FIELDS = (
     "event_id, event_type, event_time, user_id, session_id, ingest_source, device_type, ip, user_agent, country, "
@@ -644,6 +644,61 @@ SELECT {_FIELDS}, ingest_time, event_time_ts, {_utc_date('event_time_ts')} AS ev
 FROM (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_date, ingest_time, event_time_ts) = 1)
 WHERE event_date = DATE '2026-11-23'"""
 
+_USER_STATE = ("user_country", "user_city", "user_signup_channel", "user_device_preference", "user_created_at", "user_is_active")
+_PRODUCT_STATE = ("product_category", "product_brand", "product_price", "product_currency", "product_inventory_status")
+
+
+def _shown(key: str, columns: tuple[str, ...]) -> str:
+    """What gold facts show of each key over time, and the times of the first and last of them."""
+    return f"""{key}_shown AS (
+    SELECT {key}, event_timestamp, {', '.join(columns)} FROM gold_facts_events
+    WHERE {key} IS NOT NULL AND coalesce({', '.join(f'CAST({c} AS VARCHAR)' for c in columns)}) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {key}, event_timestamp ORDER BY event_id DESC) = 1
+),
+{key}_span AS (SELECT {key}, min(event_timestamp) AS first_at, max(event_timestamp) AS last_at FROM {key}_shown GROUP BY {key})"""
+
+
+def _as_of_event(key: str, table: str, columns: tuple[str, ...]) -> str:
+    """Per event, the attributes that held for its key at its time."""
+    prefix = key[:-2]
+    held = ", ".join(
+        f"CASE WHEN a.{key} IS NOT NULL AND (n.last_at IS NULL OR d.event_time_ts > n.last_at) THEN a.{c[len(prefix):]} ELSE s.{c} END AS {c}"
+        for c in columns)
+    return f"""{key}_then AS (
+    SELECT d.event_id, {held}
+    FROM (SELECT e.*, greatest(e.event_time_ts, p.first_at) AS looked_up FROM distinct_events e LEFT JOIN {key}_span p ON e.{key} = p.{key}) d
+    ASOF LEFT JOIN {key}_shown s ON d.{key} = s.{key} AND d.looked_up >= s.event_timestamp
+    LEFT JOIN {key}_span n ON d.{key} = n.{key} LEFT JOIN {table} a ON d.{key} = a.{key}
+)"""
+
+
+DIMENSION_HISTORY_SQL = f"""WITH {_DISTINCT},
+{_shown('user_id', _USER_STATE)},
+{_shown('product_id', _PRODUCT_STATE)},
+{_as_of_event('user_id', 'app_users', _USER_STATE)},
+{_as_of_event('product_id', 'app_products', _PRODUCT_STATE)}
+SELECT {_FACTS_EVENTS_SELECT} FROM distinct_events JOIN user_id_then USING (event_id) JOIN product_id_then USING (event_id)"""
+
+GOLD_RELEASE_SQL = f"""WITH {_SESSIONS},
+published AS (
+    SELECT 'facts_events' AS table_name, event_date, amount FROM gold_facts_events
+    UNION ALL SELECT 'facts_purchases', event_date, purchase_amount FROM gold_facts_purchases
+    UNION ALL SELECT 'facts_user_sessions', event_date, total_purchase_amount FROM gold_facts_user_sessions
+),
+rebuilt AS (
+    SELECT 'facts_events' AS table_name, event_date, amount_dec AS amount FROM distinct_events
+    UNION ALL SELECT 'facts_purchases', event_date, amount_dec FROM distinct_events WHERE event_type = 'purchase'
+    UNION ALL SELECT 'facts_user_sessions', event_date, total_purchase_amount FROM sessions
+),
+both_versions AS (
+    SELECT *, 1 AS before, CAST(event_date NOT BETWEEN DATE '2026-11-01' AND DATE '2026-11-30' AS INTEGER) AS after FROM published
+    UNION ALL SELECT *, 0, 1 FROM rebuilt WHERE event_date BETWEEN DATE '2026-11-01' AND DATE '2026-11-30'
+)
+SELECT table_name, event_date, CAST(sum(before) AS BIGINT) AS rows_before, CAST(sum(after) AS BIGINT) AS rows_after,
+       CAST(sum(amount) FILTER (before = 1) AS DECIMAL(22, 2)) AS amount_before,
+       CAST(sum(amount) FILTER (after = 1) AS DECIMAL(22, 2)) AS amount_after
+FROM both_versions GROUP BY table_name, event_date"""
+
 # Query name -> reference SQL.
 QUERIES: dict[str, str] = {
     "valid_events": VALID_EVENTS_SQL,
@@ -696,4 +751,5 @@ QUERIES: dict[str, str] = {
     "search_performance": SEARCH_PERFORMANCE_SQL,
     "signup_cohort_retention": SIGNUP_COHORT_RETENTION_SQL,
     "late_event_refresh": LATE_EVENT_REFRESH_SQL,
+    "dimension_history": DIMENSION_HISTORY_SQL,
 }

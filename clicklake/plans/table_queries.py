@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.operators import cleaning, dimensions, facts, journeys, reports, views
+from clicklake.operators import active_users, cleaning, dimensions, facts, history, journeys, reports, views
 from clicklake.plans import jobs, late_events
-from clicklake.schemas import BRONZE_COLUMNS, EVENT_COLUMNS
+from clicklake.schemas import BRONZE_COLUMNS, EVENT_COLUMNS, PRODUCT_SCHEMA, USER_SCHEMA
 from clicklake.session import checkpoint_root, configure, fresh_folder
 from clicklake.sources import json_codec, lake, tables
 
@@ -371,6 +371,28 @@ def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return journeys.signup_cohorts(activity, tables.app_users(spark, root))
 
 
+def rolling_active_users(spark: SparkSession, root: str, summary_root: str | None = None) -> DataFrame:
+    """Weekly and monthly active users and buyers as of each day, from stored daily summaries."""
+    folder = summary_root or fresh_folder(spark, "daily_users")
+    silver = _silver(spark, root).select("user_id", "event_type", F.to_date("event_time_ts").alias("event_date"))
+    active_users.store_summaries(active_users.daily_summaries(silver), folder)
+    return active_users.rolling(active_users.read_summaries(spark, folder))
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Event facts with the user and product attributes that held at each event's time, as earlier gold shows them.
+
+    Writes a table of periods for users and one for products first.
+    """
+    gold, events = tables.gold_facts(configure(spark), root, "facts_events"), facts.distinct_events(_silver(spark, root))
+    sides = (("user_id", dimensions.user_attributes(tables.app_users(spark, root))),
+             ("product_id", dimensions.product_attributes(tables.app_products(spark, root)).drop("product_is_active")))
+    for key, current in sides:
+        periods = history.validity_periods(gold, current, key, [c for c in current.columns if c != key])
+        events = history.enrich_as_of(events, lake.stored(periods, f"{key[:-3]}_history"), key)
+    return facts.facts_events_from_enriched(events)
+
+
 # --- seeding ------------------------------------------------------------------------------------
 
 def user_dimension_seed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -378,7 +400,7 @@ def user_dimension_seed(spark: SparkSession, root: str, out_root: str | None = N
     from clicklake.sources import dimension_store
     out = out_root or fresh_folder(spark, "app_users")
     return dimension_store.seed_table(spark, tables.app_users(configure(spark), root),
-                                      tables.incoming_users(spark, root), out, "user_id")
+                                      tables.incoming_users(spark, root), out, "user_id", USER_SCHEMA)
 
 
 def product_dimension_seed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -386,7 +408,7 @@ def product_dimension_seed(spark: SparkSession, root: str, out_root: str | None
     from clicklake.sources import dimension_store
     out = out_root or fresh_folder(spark, "app_products")
     return dimension_store.seed_table(spark, tables.app_products(configure(spark), root),
-                                      tables.incoming_products(spark, root), out, "product_id")
+                                      tables.incoming_products(spark, root), out, "product_id", PRODUCT_SCHEMA)
 
 
 # --- jobs ---------------------------------------------------------------------------------------

@@ -26,9 +26,14 @@ def _finite(c: Column) -> Column:
 
 
 def _is_object(text: Column) -> Column:
-    """True for text that is exactly one JSON object: the parser reads it, and nothing follows it."""
+    """True for text that is exactly one JSON object: the parser reads it, and nothing follows it.
+
+    The parser stops after the first value, so the text is also read within an array and within an
+    object.  Text after the first value would have to close both of them to go unnoticed.
+    """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(alone & F.from_json(text, "map<string,string>", _STRICT).isNotNull(), F.lit(False))
+    within = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(alone & within & F.from_json(text, "map<string,string>", _STRICT).isNotNull(), F.lit(False))
 
 
 def decode(messages: DataFrame, body: str = "body", keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:

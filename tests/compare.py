@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 SOURCE_TABLES = ("event_messages", "bronze_events", "silver_events", "app_users", "app_products",
-                 "incoming_users", "incoming_products")
+                 "incoming_users", "incoming_products", "gold_facts_events", "gold_facts_purchases", "gold_facts_user_sessions")
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:

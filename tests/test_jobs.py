@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clicklake.operators import facts, reports
 from clicklake.plans import jobs, table_queries
+from clicklake.schemas import USER_SCHEMA
 from clicklake.sources import dimension_store, lake
 from tests.rows import bronze, bronze_row, products, silver, silver_row, ts, users
 
@@ -100,10 +101,10 @@ def test_dimension_seed_rejects_nulls_and_half_written_tables(spark, scratch):
     users = spark.createDataFrame([("u1", "PK")], "user_id string, country string")
     batch = spark.createDataFrame([(1, "u2", None)], "seed_seq long, user_id string, country string")
     with pytest.raises(Exception, match="must not be null"):
-        dimension_store.seed_table(spark, users, batch, f"{scratch}/nulls", "user_id")
+        dimension_store.seed_table(spark, users, batch, f"{scratch}/nulls", "user_id", users.schema)
     os.makedirs(f"{scratch}/cut")
     with pytest.raises(ValueError, match="cut short"):
-        dimension_store.seed_table(spark, users, batch, f"{scratch}/cut", "user_id")
+        dimension_store.seed_table(spark, users, batch, f"{scratch}/cut", "user_id", users.schema)
 
 
 def test_registration_never_drops_a_managed_table(spark, sf001, scratch):
@@ -166,3 +167,16 @@ def test_day_backfill_leaves_days_outside_the_range_untouched(spark, scratch):
     gold_events = spark.read.parquet(f"{gold_root}/facts_events")
     assert sorted(r.event_id for r in gold_events.collect()) == ["new", "old"]
     assert spark.read.parquet(f"{gold_root}/facts_user_sessions").count() == 2
+
+
+def test_new_dimension_rows_are_written_in_batches_of_declared_types(spark, scratch):
+    known = users(spark, [{"user_id": "U_0"}]).withColumn("is_active", F.col("is_active").cast("string"))
+    incoming = users(spark, [{"user_id": f"U_{i}"} for i in range(25)]).withColumn("seed_seq", F.monotonically_increasing_id()).coalesce(1)
+    for expected in (25, 25):
+        table = dimension_store.seed_table(spark, known, incoming, scratch + "/users", "user_id", USER_SCHEMA, batch_size=10)
+        assert table.count() == expected and [f.dataType for f in table.schema] == [f.dataType for f in USER_SCHEMA]
+    sizes = [r[0] for r in table.groupBy(F.input_file_name()).count().select("count").collect()]
+    assert max(sizes) <= 10 and sum(sizes) == 25
+    wrong = incoming.withColumns({"user_id": F.lit("U_new"), "is_active": F.lit("perhaps")})
+    with pytest.raises(Exception, match="is_active of a dimension must hold a boolean"):
+        dimension_store.seed_table(spark, known, wrong, scratch + "/users", "user_id", USER_SCHEMA)

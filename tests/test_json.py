@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from clicklake.functions.eventtime import parse_event_time
 from clicklake.schemas import EVENT_COLUMNS
 from clicklake.sources import json_codec
@@ -56,11 +58,15 @@ def test_encode_writes_all_fields_and_round_trips(spark):
 def test_bodies_that_are_not_exactly_one_object_are_kept(spark):
     # Made-up broken bodies.
     bodies = ['{"event_id":"a\tb"}', '{"event_id":"a"} x', '{"event_id":"a"}{"event_id":"b"}', "{'event_id':'a'}",
-              '{"event_id":"a"},{"event_id":"b"}', '[{"event_id":"a"}]', ""]
+              '{"event_id":"a"},{"event_id":"b"}', '[{"event_id":"a"}]', "", '{"event_id":"a"}],[{"event_id":"b"}',
+              '{"event_id":"a"}},{"event_id":"b"', '{"event_id":"a"},"value":{"event_id":"b"}']
     rows = json_codec.decode(spark.createDataFrame(list(enumerate(bodies)), "msg_seq long, body string")).collect()
     assert [(r.event_id, r.corrupt_record) for r in sorted(rows, key=lambda r: r.msg_seq)] == [(None, body) for body in bodies]
 
 
-def test_a_time_followed_by_a_newline_is_no_time(spark):
-    times = spark.createDataFrame([("2026-09-01T10:00:00Z",), ("2026-09-01T10:00:00Z\n",)], "event_time string")
-    assert [r[0] is None for r in times.select(parse_event_time("event_time")).collect()] == [False, True]
+def test_times_are_whole_iso_date_times(spark):
+    texts = {"2026-09-01T10:00:00Z": 0, "2026-09-01T10:00Z": 0, "2026-09-01T15:00+05:00": 0, "2026-09-01T10:00:00.5Z": 500000,
+             "2026-09-01T10:00:00Z\n": None, "2026-09-01T10Z": None, "2026-09-01T10:00": None, "2026-09-01T10:00.5Z": None}
+    times = spark.createDataFrame([(text,) for text in texts], "event_time string")
+    found = times.select("event_time", F.unix_micros(parse_event_time("event_time")) - F.unix_micros(F.lit("2026-09-01T10:00:00Z").cast("timestamp")))
+    assert dict(map(tuple, found.collect())) == texts
