@@ -4,6 +4,10 @@ Each record is a gzip member of its own, whose header carries the member's lengt
 extra field.  A reader can thus inflate the first bytes of a record, decide by its WARC
 headers, and move on to the next record without inflating the payload.  Archives without
 that field are read too, by inflating record after record.
+
+A response is stored as an HTTP message, and its payload is what follows the HTTP headers, so
+that other readers find what they expect.  Paths without a scheme lie in the cluster's default
+file system.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import posixpath
 import struct
 import uuid
 import zlib
+from datetime import datetime, timezone
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any, BinaryIO
@@ -32,6 +37,14 @@ HEADERS = {
     "record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
     "payload_digest": "WARC-Payload-Digest", "payload_length": "X-Payload-Length", "refers_to": "WARC-Refers-To",
 }
+#: Columns whose values stand in angle brackets.
+_URIS = ("record_id", "refers_to")
+_HTTP = "application/http; msgtype=response"
+#: Headers that records of a type have besides.
+_FIXED = {
+    "response": (f"Content-Type: {_HTTP}",),
+    "revisit": (f"Content-Type: {_HTTP}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
+}
 _MANIFEST = "_archives.json"
 _ARROW = pa.schema([(name, pa.int64() if name == "payload_length" else pa.string()) for name in HEADERS] + [("payload", pa.binary())])
 #: A gzip header with an extra field "sl" of eight bytes: the member's length.
@@ -40,14 +53,24 @@ _MAGIC = b"\x1f\x8b\x08\x04"
 
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path for Arrow, which knows S3 by one name only."""
+    scheme, colon, rest = path.partition("://")
+    if scheme in ("s3a", "s3n"):
+        path = f"s3{colon}{rest}"
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
 def member(fields: dict[str, Any], level: int) -> bytes:
-    """One record as a gzip member."""
-    payload = fields.get("payload") or b""
-    lines = [f"{header}: {' '.join(str(fields[name]).split())}" for name, header in HEADERS.items() if fields.get(name) is not None]
-    record = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(payload)}", "", ""]).encode() + payload + b"\r\n\r\n"
+    """One record as a gzip member; without a date it gets the present time."""
+    payload, kind = fields.get("payload") or b"", fields.get("record_type")
+    given = {name: " ".join(str(fields[name]).split()) for name in HEADERS if fields.get(name) is not None}
+    given.setdefault("date", datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    given |= {name: f"<{given[name]}>" for name in _URIS if name in given}
+    lines = [f"{header}: {given[name]}" for name, header in HEADERS.items() if name in given]
+    if kind == "response":
+        payload = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
+    lines += [*_FIXED.get(kind, ("Content-Type: application/octet-stream",)), f"Content-Length: {len(payload)}"]
+    record = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + payload + b"\r\n\r\n"
     packer = zlib.compressobj(level, zlib.DEFLATED, -zlib.MAX_WBITS)
     body = packer.compress(record) + packer.flush()
     trailer = struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
@@ -78,6 +101,7 @@ def records(source: BinaryIO, wanted: dict[str, set[str]], payloads: bool) -> It
         head, _, body = data.partition(b"\r\n\r\n")
         found = _parsed(head)
         row: dict[str, Any] = {name: found.get(header.lower()) for name, header in HEADERS.items()}
+        row |= {name: row[name].strip("<>") for name in _URIS if row[name]}
         row["payload_length"] = int(row["payload_length"]) if row["payload_length"] else None
         take = all(row[name] in values for name, values in wanted.items())
         marked = chunk[:4] == _MAGIC and chunk[12:14] == b"sl" and len(chunk) >= _MEMBER.size
@@ -91,7 +115,10 @@ def records(source: BinaryIO, wanted: dict[str, set[str]], payloads: bool) -> It
             body = b"".join(parts)
         if take:
             length = int(found.get("content-length", 0))
-            row["payload"] = body[:length] if payloads and row["record_type"] != "revisit" else None
+            content = body[:length]
+            if found.get("content-type", "").startswith("application/http") and content.startswith(b"HTTP/"):
+                content = content.partition(b"\r\n\r\n")[2]
+            row["payload"] = content if payloads and row["record_type"] != "revisit" else None
             yield row
         start = start + _MEMBER.unpack_from(chunk)[-1] if marked else source.tell() - len(inflater.unused_data)
 
@@ -207,13 +234,19 @@ def register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme of the file system that the cluster finds it in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def archive(records_: DataFrame, folder: str) -> None:
     """Write rows of ``SCHEMA`` to a new folder of archives."""
     register(records_.sparkSession)
-    records_.write.format("warc").mode("append").save(folder)
+    records_.write.format("warc").mode("append").save(_qualified(records_.sparkSession, folder))
 
 
 def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """The records of a folder of archives; without ``payloads`` none is inflated."""
     register(spark)
-    return spark.read.format("warc").option("payloads", str(payloads).lower()).load(folder)
+    return spark.read.format("warc").option("payloads", str(payloads).lower()).load(_qualified(spark, folder))

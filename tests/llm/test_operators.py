@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -245,7 +246,7 @@ def test_shards_hold_every_row_once(documents, empty):
 
 
 def test_archives_give_back_what_was_written(spark, scratch):
-    rows = [(f"urn:page:{i}", "revisit" if i == 3 else "response", f"http://a/{i}", None, hashlib.sha1(bytes([i]) * i * 9000).hexdigest(),
+    rows = [(f"urn:page:{i}", "revisit" if i == 3 else "response", f"http://a/{i}", f"2026-01-0{i + 1}T00:00:00Z", hashlib.sha1(bytes([i]) * i * 9000).hexdigest(),
              i * 9000, "urn:page:2" if i == 3 else None, None if i == 3 else bytearray(bytes([i]) * i * 9000)) for i in range(6)]
     table = spark.createDataFrame(rows, warc.SCHEMA)
     warc.archive(table.repartition(2), f"{scratch}/archives")
@@ -253,3 +254,29 @@ def test_archives_give_back_what_was_written(spark, scratch):
     assert sorted(map(tuple, read.collect())) == sorted(rows)
     assert [r.record_id for r in read.where(F.col("record_type") == "revisit").collect()] == ["urn:page:3"]
     assert all(r.payload is None for r in warc.read(spark, f"{scratch}/archives", payloads=False).collect())
+
+
+def test_archives_are_valid_for_other_readers(spark, scratch):
+    page = ("urn:page:1", "response", "http://a/1", None, "sha1:0", 5, None, bytearray(b"<p>\r\n\r\n"))
+    again = ("urn:page:2", "revisit", "http://a/2", "2026-01-01T00:00:00Z", "sha1:0", 5, "urn:page:1", None)
+    warc.archive(spark.createDataFrame([page, again], warc.SCHEMA).coalesce(1), f"{scratch}/archives")
+    [name] = [name for name in os.listdir(f"{scratch}/archives") if name.endswith(".warc.gz")]
+    with gzip.open(f"{scratch}/archives/{name}") as archive:
+        first, second = archive.read().split(b"WARC/1.1\r\n")[1:]
+    assert b"WARC-Record-ID: <urn:page:1>" in first and re.search(rb"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", first)
+    head, _, block = first.partition(b"\r\n\r\n")
+    length = int(re.search(rb"Content-Length: (\d+)", head)[1])
+    assert b"Content-Type: application/http; msgtype=response" in head and block[length:] == b"\r\n\r\n"
+    assert block.startswith(b"HTTP/1.1 200 OK\r\n") and block[:length].endswith(b"\r\n\r\n<p>\r\n\r\n")
+    assert b"WARC-Refers-To: <urn:page:1>" in second and b"WARC-Profile: " in second
+    assert [bytes(r.payload) for r in warc.read(spark, f"{scratch}/archives").where("record_type = 'response'").collect()] == [b"<p>\r\n\r\n"]
+
+
+def test_archive_paths_follow_the_cluster(spark, monkeypatch):
+    assert warc._qualified(spark, "/shared/archives") == "file:/shared/archives"
+    asked = []
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "fs", type("Arrow", (), {"FileSystem": type("Systems", (), {"from_uri": staticmethod(asked.append)})}))
+        warc._located("s3a://bucket/archives")
+        warc._located("hdfs://name/archives")
+    assert asked == ["s3://bucket/archives", "hdfs://name/archives"]
