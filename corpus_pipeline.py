@@ -33,12 +33,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such passages keep their text as it is.
     """
-    cut = recompression.remove_repeats(docs).where("n_removed > 0")
-    changed = docs.join(cut.select("doc_id", "n_words", "n_removed", "kept_text"), "doc_id", "left")
-    text = F.coalesce("kept_text", "text")
-    left = changed.where(F.col("n_removed").isNull() | (F.col("n_removed") < F.col("n_words")))
-    return left.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text"))) \
-        .withColumn("text", text).select(docs.columns)
+    cut = recompression.remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
+    both = docs.alias("own").join(cut.alias("cut"), "doc_id", "left")
+    left = both.where("cut.n_removed is null or cut.n_removed < cut.n_words")
+    new = {"text": F.coalesce("cut.kept_text", "own.text"), "n_chars": F.coalesce(F.length("cut.kept_text"), "own.n_chars")}
+    return left.select(*[new.get(c, F.col("doc_id" if c == "doc_id" else f"own.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
