@@ -11,20 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from clicklake.functions.numeric import half_up_ratio, money
 from clicklake.operators.cleaning import earliest_delivery, with_event_partitions
 from clicklake.operators.dimensions import enrich
-from clicklake.schemas import CART_MONEY, EVENT_COLUMNS, MONEY
-
-FACTS_EVENTS_COLUMNS = [
-    "event_id", "event_type", "event_timestamp", "ingest_timestamp", "event_date", "event_hour", "user_id",
-    "user_country", "user_city", "user_signup_channel", "user_device_preference", "user_created_at",
-    "user_is_active", "product_id", "product_category", "product_brand", "product_price", "product_currency",
-    "product_inventory_status", "session_id", "device_type", "ip", "country", "city", "quantity", "cart_value",
-    "cart_item_count", "order_id", "amount", "currency", "payment_method", "search_term", "results_count",
-    "processing_latency_seconds",
-]
+from clicklake.schemas import CART_MONEY, EVENT_COLUMNS, MONEY, PRICE
+
+_TEXT, _WHOLE, _TIME = StringType(), IntegerType(), TimestampType()
+#: The columns of ``facts_events`` and their types.
+FACTS_EVENTS_SCHEMA = StructType([StructField(name, dtype) for dtype, names in [
+    (_TEXT, "event_id event_type"), (_TIME, "event_timestamp ingest_timestamp"), (DateType(), "event_date"), (_WHOLE, "event_hour"),
+    (_TEXT, "user_id user_country user_city user_signup_channel user_device_preference"), (_TIME, "user_created_at"),
+    (BooleanType(), "user_is_active"), (_TEXT, "product_id product_category product_brand"), (PRICE, "product_price"),
+    (_TEXT, "product_currency product_inventory_status session_id device_type ip country city"), (_WHOLE, "quantity"),
+    (CART_MONEY, "cart_value"), (_WHOLE, "cart_item_count"), (_TEXT, "order_id"), (MONEY, "amount"),
+    (_TEXT, "currency payment_method search_term"), (_WHOLE, "results_count processing_latency_seconds"),
+] for name in names.split()])
 
 SESSION_HOURLY_KEYS = ["event_date", "event_hour", "session_id", "user_id", "user_signup_channel", "user_country",
                        "device_type"]

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from clicklake.operators import facts
+from clicklake.operators import cleaning, facts
 from clicklake.plans import gold_reports, late_events
 from tests.rows import bronze, bronze_row, products, ts, users
 
@@ -67,7 +67,8 @@ def test_other_hours_keep_their_files_and_a_stopped_run_is_completed(spark, tabl
     late_events.refresh(spark, *tables, scratch, "2026-09-02")
     before = _files(f"{scratch}/silver")
     # The run stops after writing silver, before gold and the index.
-    assert late_events.take_in(spark, tables[0], scratch, "2026-09-03", "2026-09-03").count() == 2
+    valid = cleaning.valid_events(tables[0].where("event_date = '2026-09-03'"))
+    assert late_events.take_in(spark, valid, scratch, "2026-09-03", "ingest_time", "event_time_ts").count() == 2
     assert {name: changed for name, changed in _files(f"{scratch}/silver").items() if name in before and "SUCCESS" not in name} == {
         name: changed for name, changed in before.items() if "SUCCESS" not in name}
     assert late_events.refresh(spark, *tables, scratch, "2026-09-03").count() == 2
