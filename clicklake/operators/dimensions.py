@@ -97,14 +97,13 @@ def active_keys(users: DataFrame, products: DataFrame, n_users: int = 500, n_pro
 def orphan_keys(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Dimension keys used by events but missing from their dimension, with use count and first time.
 
-    Events are aggregated per key first (partial aggregation before the shuffle),
-    so the anti-join sees one row per key rather than one per event.
+    Every event gives its user and its product key to one aggregate, which reduces them before the
+    shuffle, so events are read once and the anti-join sees one row per key.
     """
-    def per_key(dimension: str, key: str, dim: DataFrame) -> DataFrame:
-        used = (events.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.count(F.lit(1)).alias("events"), F.min("event_time_ts").alias("first_seen")))
-        missing = used.join(dim.select(key), on=key, how="left_anti")
-        return missing.select(F.lit(dimension).alias("dimension"), F.col(key).alias("key_value"), "events",
-                              "first_seen")
-
-    return per_key("user", "user_id", users).unionByName(per_key("product", "product_id", products))
+    keys = F.array(*[F.struct(F.lit(dimension).alias("dimension"), F.col(key).alias("key_value"))
+                     for dimension, key in (("user", "user_id"), ("product", "product_id"))])
+    used = events.select("event_time_ts", F.inline(keys)).where("key_value is not null").groupBy("dimension", "key_value").agg(
+        F.count(F.lit(1)).alias("events"), F.min("event_time_ts").alias("first_seen"))
+    known = users.select(F.lit("user").alias("dimension"), F.col("user_id").alias("key_value")).unionAll(
+        products.select(F.lit("product"), "product_id"))
+    return used.join(known, ["dimension", "key_value"], "left_anti")

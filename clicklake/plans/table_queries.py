@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.operators import active_users, cleaning, dimensions, facts, history, journeys, reports, views
+from clicklake.operators import active_users, cleaning, dimensions, facts, history, journeys, order_lines, reports, views
 from clicklake.plans import jobs, late_events
 from clicklake.schemas import BRONZE_COLUMNS, EVENT_COLUMNS, PRODUCT_SCHEMA, USER_SCHEMA
 from clicklake.session import checkpoint_root, configure, fresh_folder
-from clicklake.sources import json_codec, lake, tables
+from clicklake.sources import json_codec, lake, message_profile, tables
 
 
 def _silver(spark, root):
@@ -90,6 +90,11 @@ def json_encode(spark: SparkSession, root: str) -> DataFrame:
     return json_codec.encode_events(_silver(spark, root))
 
 
+def message_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The fields and value types that messages carry, to notice new fields and changed types."""
+    return message_profile.field_profile(tables.event_messages(configure(spark), root))
+
+
 def valid_events(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows that pass validation, with parsed event and ingest timestamps."""
     return cleaning.valid_events(_bronze(spark, root))
@@ -360,6 +365,11 @@ def purchase_product_attribution(spark: SparkSession, root: str) -> DataFrame:
     return journeys.purchase_attribution(facts.measured_events(_silver(spark, root)), tables.app_products(spark, root))
 
 
+def facts_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase broken down into the products of its basket, with quantities and shares of the amount."""
+    return order_lines.order_lines(facts.distinct_events(_silver(spark, root)), tables.app_products(spark, root))
+
+
 def search_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per search phrase how often it is used, finds nothing, and is followed by a cart add or purchase."""
     return journeys.search_performance(facts.distinct_events(_silver(spark, root)))

@@ -14,17 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_UTC_SETTINGS = {
+_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Of a name repeated within one JSON object the last value counts, as in the typed decoding.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin UTC and turn on adaptive execution (runtime coalescing, skew-join splitting)."""
-    for key, value in _UTC_SETTINGS.items():
+    """Pin UTC, turn on adaptive execution (runtime coalescing, skew-join splitting) and accept repeated JSON names."""
+    for key, value in _SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

@@ -25,7 +25,7 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def _is_object(text: Column) -> Column:
+def is_object(text: Column) -> Column:
     """True for text that is exactly one JSON object: the parser reads it, and nothing follows it.
 
     The parser stops after the first value, so the text is also read within an array and within an
@@ -46,7 +46,7 @@ def decode(messages: DataFrame, body: str = "body", keep: tuple[str, ...] = ("ms
     parsed = messages.select(
         *[F.col(k) for k in keep],
         F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event"),
-        _is_object(text).alias("_is_object"),
+        is_object(text).alias("_is_object"),
         text.alias("_body"),
     )
     cols = []
