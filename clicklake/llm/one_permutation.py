@@ -77,12 +77,14 @@ def with_next(documents: DataFrame, use: Callable[[pd.DataFrame, pd.DataFrame],
 
     Both frames have ``doc_id`` and ``text`` (null counts as empty).  Documents are sorted in
     ranges of ids, and each range also gets the first document of the next one, so every
-    text moves once.  Among rows of one id the order is that of their texts.
+    text moves once.  Among rows of one id the order is that of their texts.  A range is read as a
+    stream, so there are never more ranges than shuffle partitions, and the list of their first
+    ids stays as short.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(total // part_bytes) + 1
+    parts = min(int(total // part_bytes) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cuts = documents.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
     splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="part", handleInvalid="keep").transform(

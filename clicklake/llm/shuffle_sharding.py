@@ -1,8 +1,8 @@
 """Global shuffling into shards of equal row counts, by a two-pass external shuffle.
 
 The first pass scatters rows over buckets that fit in memory, by a seeded hash of their
-key.  The second shuffles each bucket with Spark's Fisher-Yates ``shuffle`` and deals the
-rows out in turn.
+key.  The second shuffles each bucket with Spark's Fisher-Yates ``shuffle``, deals the rows
+out in turn and writes them.
 """
 
 from __future__ import annotations
@@ -32,3 +32,12 @@ def shuffled_shards(rows: DataFrame, key: str, text: str, shards: int, seed: int
     position = F.col("offset") + F.col("place")
     return dealt.select("held.row.*", F.pmod(position, F.lit(shards)).cast("int").alias("shard"),
                         F.floor(position / shards).alias("slot"))
+
+
+def write_shards(dealt: DataFrame, folder: str) -> DataFrame:
+    """Write shuffled rows to a new folder, a subfolder per shard, and return them as stored.
+
+    Each file holds the rows of one or a few buckets in the order of their slots.
+    """
+    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return dealt.sparkSession.read.schema(dealt.schema).parquet(folder)

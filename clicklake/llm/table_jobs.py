@@ -99,9 +99,10 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents shuffled into eight shards whose row counts differ by one at most."""
+    """All documents shuffled and written to eight shards whose row counts differ by one at most."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    dealt = shuffle_sharding.shuffled_shards(documents, "doc_id", "text", shards=8)
+    dealt = shuffle_sharding.write_shards(
+        shuffle_sharding.shuffled_shards(documents, "doc_id", "text", shards=8), fresh_folder(spark, "shards"))
     text = F.coalesce("text", F.lit(""))
     return dealt.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),

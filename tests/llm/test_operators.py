@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -195,8 +196,12 @@ def test_search_equals_all_products(spark):
     for i in range(0, 300, 50):
         best = [j for j in np.lexsort((np.arange(300), -scores[i])) if j != i][:5]
         wanted[i] = [(int(j), int(scores[i, j])) for j in best]
-    found = vector_files.top_products(vectors.where("id % 50 = 0"), vectors, 5, slice_rows=40, block_rows=2).orderBy("rank").collect()
-    assert {i: [(r.vec_id, r.score) for r in found if r.query_id == i] for i in wanted} == wanted
+    for bits in (2, 8):
+        found = vector_files.top_products(vectors.where("id % 50 = 0"), vectors, 5, bits, slice_rows=40, block_rows=2).orderBy("rank").collect()
+        assert {i: [(r.vec_id, r.score) for r in found if r.query_id == i] for i in wanted} == wanted
+    again = vector_files.top_products(vectors.where("id = 0"), vectors.where("id < 4").unionAll(vectors.where("id < 2")), 5).collect()
+    assert sorted((r.vec_id, r.score) for r in again) == [(j, int(scores[0, j])) for j in (1, 2, 3)]
+    assert vector_files.top_products(vectors.limit(0), vectors, 5).count() == vector_files.top_products(vectors, vectors.limit(0), 5).count() == 0
 
 
 def test_toxicity_on_texts_not_seen(spark):
@@ -245,6 +250,18 @@ def test_shards_hold_every_row_once(documents, empty):
     assert shuffle_sharding.shuffled_shards(empty, "doc_id", "text", 4).count() == 0
 
 
+def test_shard_files_hold_their_rows_in_order(spark, documents, scratch):
+    dealt = shuffle_sharding.shuffled_shards(documents, "doc_id", "text", 3, bucket_bytes=3000)
+    stored = shuffle_sharding.write_shards(dealt, f"{scratch}/shards")
+    assert sorted(map(repr, stored.select(dealt.columns).collect())) == sorted(map(repr, dealt.collect()))
+    for name in os.listdir(f"{scratch}/shards"):
+        for part in os.listdir(f"{scratch}/shards/{name}") if name.startswith("shard=") else []:
+            if part.endswith(".parquet"):
+                slots = pq.read_table(f"{scratch}/shards/{name}/{part}", partitioning=None)["slot"].to_pylist()
+                assert slots == sorted(slots)
+    assert shuffle_sharding.write_shards(dealt.limit(0), f"{scratch}/none").count() == 0
+
+
 def test_archives_give_back_what_was_written(spark, scratch):
     rows = [(f"urn:page:{i}", "revisit" if i == 3 else "response", f"http://a/{i}", f"2026-01-0{i + 1}T00:00:00Z", hashlib.sha1(bytes([i]) * i * 9000).hexdigest(),
              i * 9000, "urn:page:2" if i == 3 else None, None if i == 3 else bytearray(bytes([i]) * i * 9000)) for i in range(6)]
