@@ -752,4 +752,5 @@ QUERIES: dict[str, str] = {
     "signup_cohort_retention": SIGNUP_COHORT_RETENTION_SQL,
     "late_event_refresh": LATE_EVENT_REFRESH_SQL,
     "dimension_history": DIMENSION_HISTORY_SQL,
+    "gold_release": GOLD_RELEASE_SQL,
 }

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from clicklake.plans import reference_sql, table_queries
+from clicklake.plans import gold_releases, reference_sql, table_queries
 from tests.compare import assert_same, duckdb_over
 
 NAMES = sorted(reference_sql.QUERIES)
 
 
+def _query(name):
+    return getattr(gold_releases if name == "gold_release" else table_queries, name)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference_sql(spark, sf01, name):
     con = duckdb_over(sf01)
-    df = getattr(table_queries, name)(spark, sf01)
+    df = _query(name)(spark, sf01)
     assert_same(df, con, reference_sql.QUERIES[name], name)
 
 
@@ -21,5 +25,5 @@ def test_query_matches_reference_sql(spark, sf01, name):
                                                                  "invalid_event_quarantine")])
 def test_query_matches_reference_sql_on_irregular_tables(spark, odd, name):
     con = duckdb_over(odd)
-    df = getattr(table_queries, name)(spark, odd)
+    df = _query(name)(spark, odd)
     assert_same(df, con, reference_sql.QUERIES[name], name)

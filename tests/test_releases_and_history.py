@@ -9,18 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklake.operators import active_users, dimensions, facts, history
-from clicklake.plans import gold_releases, reference_sql, table_queries
+from clicklake.plans import gold_releases, table_queries
 from clicklake.sources import releases, tables
-from tests.compare import assert_same, duckdb_over
+from tests.compare import duckdb_over
 from tests.rows import products, silver, silver_row, ts, users
 
 
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_release_reports_the_changes_of_both_versions(spark, folder, request):
-    root = request.getfixturevalue(folder)
-    assert_same(gold_releases.gold_release(spark, root), duckdb_over(root), reference_sql.GOLD_RELEASE_SQL, folder)
-
-
 def _gold(spark, rows):
     events = facts.facts_events(silver(spark, rows), users(spark, [{"user_id": "U_1"}]), products(spark, []))
     return {"facts_events": events, "facts_purchases": facts.facts_purchases(events), "facts_user_sessions": facts.sessions(events)}
