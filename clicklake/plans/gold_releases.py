@@ -37,7 +37,7 @@ def release_days(spark: SparkSession, silver: DataFrame, users: DataFrame, produ
     derived = {"facts_events": events,
                "facts_purchases": releases.write(facts.facts_purchases(events), root, "facts_purchases", release),
                "facts_user_sessions": releases.write(facts.sessions(events), root, "facts_user_sessions", release)}
-    releases.switch(spark, root, release, {table: (rows, AMOUNTS[table]) for table, rows in derived.items()}, first, last)
+    releases.switch(spark, root, release, {table: (rows, AMOUNTS[table]) for table, rows in derived.items()}, days)
     return releases.changes(spark, root, release)
 
 

@@ -699,6 +699,17 @@ SELECT table_name, event_date, CAST(sum(before) AS BIGINT) AS rows_before, CAST(
        CAST(sum(amount) FILTER (after = 1) AS DECIMAL(22, 2)) AS amount_after
 FROM both_versions GROUP BY table_name, event_date"""
 
+USER_ERASURE_SQL = """WITH held AS (
+    SELECT 'app_users' AS table_name, CAST(NULL AS DATE) AS event_date, user_id FROM app_users
+    UNION ALL SELECT 'bronze_events', event_date, user_id FROM bronze_events
+    UNION ALL SELECT 'silver_events', CAST(event_date AS DATE), user_id FROM silver_events
+    UNION ALL SELECT 'gold_facts_events', event_date, user_id FROM gold_facts_events
+    UNION ALL SELECT 'gold_facts_purchases', event_date, user_id FROM gold_facts_purchases
+    UNION ALL SELECT 'gold_facts_user_sessions', event_date, user_id FROM gold_facts_user_sessions),
+marked AS (SELECT *, coalesce(user_id IN (SELECT user_id FROM app_users WHERE NOT is_active), FALSE) AS erased FROM held)
+SELECT table_name, event_date, count(*) FILTER (erased) AS rows_removed, count(*) FILTER (NOT erased) AS rows_left
+FROM marked GROUP BY table_name, event_date HAVING count(*) FILTER (erased) > 0"""
+
 # Query name -> reference SQL.
 QUERIES: dict[str, str] = {
     "valid_events": VALID_EVENTS_SQL,
@@ -753,4 +764,5 @@ QUERIES: dict[str, str] = {
     "late_event_refresh": LATE_EVENT_REFRESH_SQL,
     "dimension_history": DIMENSION_HISTORY_SQL,
     "gold_release": GOLD_RELEASE_SQL,
+    "user_erasure": USER_ERASURE_SQL,
 }

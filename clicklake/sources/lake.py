@@ -43,7 +43,8 @@ WRITE_MIN_PARTITION_SIZE = "64k"
 
 
 @contextlib.contextmanager
-def _spread_small_writes(spark: SparkSession):
+def spread_small_writes(spark: SparkSession):
+    """Write small partition folders on all cores while this is open."""
     key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, WRITE_MIN_PARTITION_SIZE)
@@ -158,7 +159,7 @@ def overwrite_day(df: DataFrame, root: str, date, hourly: bool = True) -> None:
     """Replace every partition of day ``date``; hours that got no rows disappear."""
     body = df.drop("event_date")
     if hourly:
-        with _spread_small_writes(df.sparkSession):
+        with spread_small_writes(df.sparkSession):
             overwrite_folder(body.hint("rebalance", "event_hour"), partition_path(root, date), ("event_hour",))
     else:
         overwrite_folder(body, partition_path(root, date))
@@ -191,13 +192,13 @@ def overwrite_range(df: DataFrame, root: str, partition_by: tuple[str, ...], sco
     spark = df.sparkSession
     if not path_exists(spark, root):
         # A new table: nothing to replace, so write it directly without dynamic-overwrite staging.
-        with _spread_small_writes(spark):
+        with spread_small_writes(spark):
             (df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
              .parquet(root))
         return
     before = _existing_partitions(spark, root, scope, df.schema, partition_by)
     if not before:
-        with _spread_small_writes(spark):
+        with spread_small_writes(spark):
             (df.hint("rebalance", *partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
         return
@@ -205,7 +206,7 @@ def overwrite_range(df: DataFrame, root: str, partition_by: tuple[str, ...], sco
     try:
         keys = data.select(*[F.col(c).cast("string") for c in partition_by]).distinct().collect()
         fresh = {tuple(str(v) for v in row) for row in keys}
-        with _spread_small_writes(spark):
+        with spread_small_writes(spark):
             (data.hint("rebalance", *partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
         empty_schema = data.drop(*partition_by).schema

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from clicklake.plans import gold_releases, reference_sql, table_queries
+from clicklake.plans import erasure, gold_releases, reference_sql, table_queries
 from tests.compare import assert_same, duckdb_over
 
 NAMES = sorted(reference_sql.QUERIES)
 
 
 def _query(name):
-    return getattr(gold_releases if name == "gold_release" else table_queries, name)
+    return getattr({"gold_release": gold_releases, "user_erasure": erasure}.get(name, table_queries), name)
 
 
 @pytest.mark.parametrize("name", NAMES)
