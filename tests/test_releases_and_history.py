@@ -64,6 +64,23 @@ def test_periods_follow_what_facts_show_and_end_with_the_current_row(spark):
     assert [r.user_country for r in got] == [None, "PK", "US", "US", "UK", None]
 
 
+def test_events_are_not_compared_with_all_of_many_periods(spark):
+    changes = history.MOST_COMPARED + 20
+    start = F.timestamp_seconds(F.lit(1_788_000_000) + F.col("id") * 7200)
+    shown = spark.range(changes).select(F.lit("P_1").alias("product_id"), start.alias("event_timestamp"), F.col("id").cast("string").alias("event_id"),
+                                        (F.col("id") % 3).alias("product_price"))
+    current = spark.createDataFrame([("P_1", 9), ("P_2", 8)], "product_id string, product_price bigint")
+    periods = history.validity_periods(shown, current, "product_id", ["product_price"])
+    asked = spark.range(-30, changes).select("id", F.lit("P_1").alias("product_id"), (start + F.expr("interval 1 hour")).alias("event_time_ts")).unionByName(
+        spark.range(900, 902).select("id", F.when(F.col("id") == 900, "P_2").alias("product_id"), F.lit(ts("2026-09-01T00:00:00")).alias("event_time_ts")))
+    got = history.enrich_as_of(asked, periods, "product_id", seen=asked)
+    assert {r.id: r.product_price for r in got.collect()} == {
+        **{i: max(i, 0) % 3 for i in range(-30, changes - 1)}, changes - 1: 9, 900: 8, 901: None}
+    assert "valid_until" not in got.columns and got.count() == asked.count()
+    own = history.enrich_as_of(asked, periods.localCheckpoint(), "product_id")
+    assert "Join" not in own._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("key", ["user_id", "product_id"])
 def test_periods_neither_overlap_nor_leave_gaps(spark, odd, key):
     current = (dimensions.user_attributes(tables.app_users(spark, odd)) if key == "user_id" else
