@@ -35,8 +35,8 @@ SESSION_KEYS = ["event_date", "session_id", "user_id"]
 _USER_COLUMNS = ("user_signup_channel", "user_country")
 SESSION_FIRST_EVENT = ["event_hour", "user_signup_channel", "user_country", "device_type"]
 
-# Relative standard deviation of the distinct-product sketch in session_products_approx.
-SESSION_SKETCH_RSD = 0.02
+# Base-two logarithm of the size of the distinct-product sketch (standard error below 1%) in session_products_approx.
+SESSION_SKETCH_SIZE = 14
 
 
 def distinct_events(silver: DataFrame) -> DataFrame:
@@ -126,10 +126,13 @@ def sessions_hourly(events_facts: DataFrame, exact: bool = True, users: DataFram
     far fewer, so a busy account's events are not brought together for the join.
 
     Null key values form their own groups.  With ``exact=False`` the distinct
-    product count is a HyperLogLog++ estimate, which needs no second shuffle.
+    product count is a HyperLogLog estimate, which needs no second shuffle.  Its
+    sketch grows with the products of a session, so millions of short sessions stay small.
     """
+    # A sketch skips empty text, so it gets hashes.
+    product = F.when(F.col("product_id").isNotNull(), F.xxhash64("product_id"))
     distinct_products = (F.count_distinct("product_id") if exact
-                         else F.approx_count_distinct("product_id", SESSION_SKETCH_RSD))
+                         else F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(product, SESSION_SKETCH_SIZE)), F.lit(0)))
     keys = [c for c in SESSION_HOURLY_KEYS if users is None or c not in _USER_COLUMNS]
     out = events_facts.groupBy(*keys).agg(*_session_measures(distinct_products))
     return _with_users(_session_measure_types(out), users, SESSION_HOURLY_KEYS)

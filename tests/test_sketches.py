@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from clicklake.operators import facts
 from clicklake.plans import table_queries
+from tests.rows import silver, silver_row
 
 
 def test_session_products_sketch_within_tolerance(spark, sf01):
@@ -20,6 +22,15 @@ def test_session_products_sketch_within_tolerance(spark, sf01):
     assert joined.where(F.col("e.event_count") != F.col("a.event_count")).count() == 0
 
 
+def test_short_sessions_keep_small_sketches_that_count_exactly(spark):
+    one = facts.session_events(silver(spark, [silver_row(event_id="a")]))
+    products = F.when(F.col("id") % 121 > 0, F.concat(F.lit("P_"), "id")).otherwise(F.when(F.col("id") > 0, ""))
+    rows = one.drop("session_id", "product_id").crossJoin(spark.range(121 * 100).select(
+        F.floor(F.col("id") / 121).cast("string").alias("session_id"), products.alias("product_id")))
+    found = facts.sessions_hourly(rows.withColumns({"user_signup_channel": F.lit("ads"), "user_country": F.lit("PK")}), exact=False)
+    assert {r.session_id: r.unique_products_viewed for r in found.collect()} == {str(i): 121 if i else 120 for i in range(100)}
+
+
 def test_daily_active_users_within_five_percent(spark, sf01):
     approx = table_queries.approx_daily_active_users(spark, sf01)
     silver = spark.read.parquet(f"{sf01}/silver_events.parquet")
